@@ -30,33 +30,47 @@ def upsert(
     name: str,
     updates: DataFrame,
     key: str,
-    order: list[str],
+    order: list[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    replace: bool = False,
 ) -> DataFrame:
-    """Merge ``updates`` into table ``name`` keyed by ``key``; the greater ``order`` wins."""
-    incoming = latest_per_key(updates, key, order)
+    """Merge ``updates`` into table ``name`` keyed by ``key``.
+
+    With ``order``, the greater version wins per key, stored or incoming; with
+    ``replace``, incoming rows (one per key) always replace the stored ones.
+    """
+    if not replace and not order:
+        raise ValueError("upsert needs an order, or replace=True")
+    incoming = updates if replace else latest_per_key(updates, key, order)
     columns = incoming.columns
+    values = [c for c in columns if c != key]
     if spark.catalog.tableExists(name):
-        stored = spark.table(name).select(*columns)
-        both = stored.alias("s").join(incoming.alias("u"), on=key, how="full_outer")
-        s_order = F.struct(*[F.col(f"s.{c}") for c in order], *[F.col(f"s.{c}") for c in columns if c not in order and c != key])
-        u_order = F.struct(*[F.col(f"u.{c}") for c in order], *[F.col(f"u.{c}") for c in columns if c not in order and c != key])
-        take_u = F.col(f"s.{order[0]}").isNull() & F.col(f"u.{order[0]}").isNotNull() | (u_order > s_order)
+        stored = spark.table(name).select(*columns).withColumn("_stored", F.lit(True))
+        both = stored.alias("s").join(incoming.withColumn("_incoming", F.lit(True)).alias("u"), on=key, how="full_outer")
+        if replace:
+            take_u = F.col("u._incoming").isNotNull()
+        else:
+            ranked = order + [c for c in values if c not in order]
+            s_version = F.struct(*[F.col(f"s.{c}") for c in ranked])
+            u_version = F.struct(*[F.col(f"u.{c}") for c in ranked])
+            take_u = F.col("u._incoming").isNotNull() & (F.col("s._stored").isNull() | (u_version > s_version))
         merged = both.select(
-            key,
-            *[F.when(take_u, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in columns if c != key],
+            key, *[F.when(take_u, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in values]
         )
     else:
         merged = incoming
     path = fresh_work_path(spark, "tables", name.replace(".", "_"))
+    staged = name + "__next"
+    if spark.catalog.tableExists(staged):
+        spark.sql(f"DROP TABLE {staged}")
     (
         merged.write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
-        .saveAsTable(name + "__next")
+        .saveAsTable(staged)
     )
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {name}__next RENAME TO {name}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
     return spark.table(name)
