@@ -17,3 +17,11 @@ Layout:
 """
 
 __all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's code with every job that calls its Python helpers, so
+# executors need no separate installation of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
