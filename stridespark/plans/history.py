@@ -13,11 +13,10 @@ from stridespark.operators import history as ops
 from stridespark.operators.snapshots import candidate_snapshots, with_snapshot_order
 from stridespark.plans.inputs import Inputs, inputs
 from stridespark.session import fresh_work_path
-from stridespark.sinks.catalog import external_table
+from stridespark.sinks.keyed import bucket_count
 from stridespark.sources.landing import conform_snapshot
 
 HISTORY_TABLE = "activity_history"
-HISTORY_BUCKETS = 64
 
 
 def ordered_candidates(inp: Inputs) -> DataFrame:
@@ -37,9 +36,11 @@ def history_of(inp: Inputs) -> DataFrame:
 def save_history(spark: SparkSession, history: DataFrame, name: str = HISTORY_TABLE) -> DataFrame:
     """Write the history as a Parquet table bucketed and sorted by id, and register it."""
     path = fresh_work_path(spark, "history", name)
+    buckets = bucket_count(spark)
     (
-        history.write.mode("overwrite")
-        .bucketBy(HISTORY_BUCKETS, "id")
+        history.repartition(buckets, "id")
+        .write.mode("overwrite")
+        .bucketBy(buckets, "id")
         .sortBy("id")
         .option("path", path)
         .saveAsTable(name)

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from stridespark.operators.snapshots import candidate_snapshots
 from stridespark.plans.inputs import inputs
 from stridespark.session import fresh_work_path
-from stridespark.sinks.files import publish, write_csv
+from stridespark.sinks.files import list_folders, publish, write_csv
 from stridespark.sources.landing import file_manifest, read_snapshot_csv
 
 
 def publish_snapshots(spark: SparkSession, rows: DataFrame, landing: str, staging: str) -> list[str]:
     """Write ``rows`` grouped by ``entry`` to ``staging``, then rename each into ``landing``."""
     write_csv(rows, staging, partition_by=["entry"])
-    entries = [r["entry"] for r in rows.select("entry").distinct().collect()]
+    entries = [d.split("=", 1)[1] for d in list_folders(spark, staging) if d.startswith("entry=")]
     return [publish(spark, f"{staging}/entry={e}", f"{landing.rstrip('/')}/{e}") for e in entries]
 
 

@@ -48,13 +48,23 @@ def text_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def clustered_for_write(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    The REBALANCE hint lets adaptive execution split a very large partition
+    value over several tasks and pack small ones together, so each output
+    folder gets a few well-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: list[str] | None = None) -> str:
     """Overwrite ``path`` with CSV in the shared dialect (header, RFC 4180 quoting).
 
     ``single_file`` funnels the output into one part for readers that demand
     exactly one file; leave it off for large outputs.
     """
-    out = text_safe(df)
+    out = clustered_for_write(text_safe(df), partition_by)
     if single_file:
         out = out.coalesce(1)
     writer = out.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
@@ -66,7 +76,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by:
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Overwrite ``path`` with JSON Lines, one record per line, nulls kept."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = clustered_for_write(df, partition_by).write.mode("overwrite").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -75,7 +85,8 @@ def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None =
 
 def write_text_lines(df: DataFrame, column: str, path: str, partition_by: list[str] | None = None) -> str:
     """Overwrite ``path`` with one line per row holding ``column`` as it is."""
-    writer = df.select(*(partition_by or []), F.col(column).alias("value")).write.mode("overwrite")
+    lines = df.select(*(partition_by or []), F.col(column).alias("value"))
+    writer = clustered_for_write(lines, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
@@ -94,6 +105,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (a listing call, no data read)."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> str:
     """Move a completely written folder from its staging path to its final name.
 

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from stridespark.session import fresh_work_path
 
-DEFAULT_BUCKETS = 64
+BUCKETS_CONF = "spark.stridespark.table.buckets"
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets of id-keyed tables: the configured count, else the shuffle partition count,
+    so joins on the key line up with the session's shuffles."""
+    configured = spark.conf.get(BUCKETS_CONF, None)
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -31,7 +38,7 @@ def upsert(
     updates: DataFrame,
     key: str,
     order: list[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     replace: bool = False,
 ) -> DataFrame:
     """Merge ``updates`` into table ``name`` keyed by ``key``.
@@ -59,12 +66,14 @@ def upsert(
         )
     else:
         merged = incoming
+    buckets = buckets or bucket_count(spark)
     path = fresh_work_path(spark, "tables", name.replace(".", "_"))
     staged = name + "__next"
     if spark.catalog.tableExists(staged):
         spark.sql(f"DROP TABLE {staged}")
     (
-        merged.write.mode("overwrite")
+        merged.repartition(buckets, key)
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)

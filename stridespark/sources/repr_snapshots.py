@@ -45,7 +45,7 @@ def recover_repr_snapshots(files: DataFrame, name: str = "entry", text: str = "t
     parsed = files.select(F.col(name).alias("entry"), parsed_body(python_literal_as_json(F.col(text))).alias("v"))
     elements = variant_elements("v")
     ok = F.coalesce(
-        elements.isNotNull() & F.forall(elements, lambda e: F.coalesce(is_object(e), F.lit(False))), F.lit(False)
+        elements.isNotNull() & F.forall(elements, is_object), F.lit(False)
     )
     good = parsed.where(ok).select("entry", F.posexplode(elements).alias("pos", "record")).select(
         "entry", F.col("pos").cast("int").alias("pos"), F.to_json("record").alias("record"), F.lit(True).alias("recovered")

@@ -51,7 +51,8 @@ def fold_versions(spark: SparkSession, batch_versions: DataFrame, versions_path:
         "entry", "stamp", "seq", "id", *[F.col(f"v.c.{c}").alias(c) for c in CONTENT_COLUMNS]
     )
     (
-        folded.write.mode("overwrite")
+        folded.hint("rebalance", "entry")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("entry")
         .parquet(versions_path)
