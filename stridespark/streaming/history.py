@@ -17,6 +17,7 @@ because the history is always derived in snapshot order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,11 +64,18 @@ def fold_versions(spark: SparkSession, batch_versions: DataFrame, versions_path:
 def history_batch(
     spark: SparkSession, batch: DataFrame, ordered_candidates: DataFrame, versions_path: str, table: str
 ) -> None:
-    """Fold one micro-batch into the version table and refresh the history rows it touches."""
-    batch_versions = snapshot_versions(batch, ordered_candidates)
-    touched = fold_versions(spark, batch_versions, versions_path)
-    versions = spark.read.parquet(versions_path).join(touched, "id", "left_semi")
-    upsert(spark, table, latest_versions(versions), key="id", replace=True)
+    """Fold one micro-batch into the version table and refresh the history rows it touches.
+
+    The batch's versions are persisted for the few actions of this batch and
+    released at its end; a lost block is recomputed from the batch's source.
+    """
+    batch_versions = snapshot_versions(batch, ordered_candidates).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = fold_versions(spark, batch_versions, versions_path)
+        versions = spark.read.parquet(versions_path).join(touched, "id", "left_semi")
+        upsert(spark, table, latest_versions(versions), key="id", replace=True)
+    finally:
+        batch_versions.unpersist()
 
 
 def run_history_stream(
@@ -81,8 +89,10 @@ def run_history_stream(
     """Start (and, with ``available_now``, drain) the history upsert stream."""
     versions_path = checkpoint.rstrip("/") + "/versions"
 
+    ordered = ordered_candidates.persist(StorageLevel.MEMORY_AND_DISK)
+
     def on_batch(batch: DataFrame, _epoch: int) -> None:
-        history_batch(spark, batch, ordered_candidates, versions_path, table)
+        history_batch(spark, batch, ordered, versions_path, table)
 
     writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint.rstrip("/") + "/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
