@@ -11,6 +11,7 @@ from stridespark.functions.metrics import (
 )
 from stridespark.functions.text import (
     activity_label,
+    array_to_text,
     coordinate_pair,
     parse_start_date,
     snapshot_day,
@@ -21,6 +22,7 @@ from stridespark.functions.text import (
 
 __all__ = [
     "activity_label",
+    "array_to_text",
     "average_speed_kmh",
     "coordinate_pair",
     "distance_km",

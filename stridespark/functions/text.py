@@ -72,3 +72,8 @@ def coordinate_pair(text: Column | str) -> Column:
     lat = F.when(ok, F.regexp_extract(t, PAIR_PATTERN, 1).cast("double"))
     lng = F.when(ok, F.regexp_extract(t, PAIR_PATTERN, 2).cast("double"))
     return F.struct(lat.alias("lat"), lng.alias("lng"))
+
+
+def array_to_text(arr: Column | str) -> Column:
+    """A numeric array as the text a CSV snapshot stores, such as ``[1.5, 2.5]`` or ``[]``."""
+    return _col(arr).cast("string")

@@ -24,14 +24,20 @@ class NoSnapshotError(LookupError):
     """Raised when the landing folder holds no candidate snapshot."""
 
 
+def snapshot_name_filter(
+    manifest: DataFrame, prefix: str = SNAPSHOT_PREFIX, suffix: str = SNAPSHOT_SUFFIX
+) -> DataFrame:
+    """Listing rows whose entry starts with ``prefix`` and ends with ``suffix`` (case-sensitive)."""
+    entry = F.col("entry")
+    return manifest.where(entry.startswith(prefix) & entry.endswith(suffix))
+
+
 def candidate_snapshots(
     files: DataFrame, prefix: str = SNAPSHOT_PREFIX, suffix: str = SNAPSHOT_SUFFIX
 ) -> DataFrame:
     """``(entry, stamp)`` for every candidate entry of a listing."""
-    entry = F.col("entry")
     return (
-        files.select("entry")
-        .where(entry.startswith(prefix) & entry.endswith(suffix))
+        snapshot_name_filter(files.select("entry"), prefix, suffix)
         .distinct()
         .withColumn("stamp", snapshot_stamp("entry"))
         .where(F.col("stamp").isNotNull())

@@ -135,3 +135,23 @@ def write_and_publish(spark: SparkSession, write, staging_root: str, final: str)
     staged = f"{staging_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     write(staged)
     return publish(spark, staged, final)
+
+
+def _staging_for(root: str) -> str:
+    return root.rstrip("/") + "_staging"
+
+
+def csv_snapshot_sink(df: DataFrame, root: str, stamp: str, staging: str | None = None) -> str:
+    """Write flat rows as snapshot ``<root>/my_activity_data_<stamp>.csv`` (a folder of parts).
+
+    The rows are written to a staging folder outside ``root`` and published
+    by rename once complete.
+    """
+    final = f"{root.rstrip('/')}/my_activity_data_{stamp}.csv"
+    return write_and_publish(df.sparkSession, lambda p: write_csv(df, p), staging or _staging_for(root), final)
+
+
+def json_snapshot_sink(df: DataFrame, root: str, stamp: str, staging: str | None = None) -> str:
+    """Write nested records as JSON Lines snapshot ``<root>/my_activity_data_<stamp>.json``."""
+    final = f"{root.rstrip('/')}/my_activity_data_{stamp}.json"
+    return write_and_publish(df.sparkSession, lambda p: write_json_lines(df, p), staging or _staging_for(root), final)

@@ -42,7 +42,7 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in special else ch for ch in text)
 
 
-def read_snapshot_csv(spark: SparkSession, path: str | list[str], header_columns: list[str] | None = None) -> DataFrame:
+def read_snapshot_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read CSV snapshot files with declared types, binding columns by name.
 
     The header of the files decides which activity fields are present; each is
