@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stridespark.functions.text import coordinate_pair
 from stridespark.operators.curate import curate
@@ -21,9 +22,10 @@ from stridespark.operators.snapshots import (
     with_snapshot_order,
 )
 from stridespark.plans.inputs import Inputs, inputs
+from stridespark.schemas import CURATED
 from stridespark.session import work_path
 from stridespark.sinks.files import assert_not_an_input, write_csv
-from stridespark.sources.landing import conform_snapshot
+from stridespark.sources.landing import conform_snapshot, read_csv_exact
 
 CURATED_FOLDER = "transformed_activity_data_final"
 
@@ -107,13 +109,28 @@ def curate_all(inp: Inputs) -> DataFrame:
     return curate(rows, keep=("entry", "stamp", "id", "athlete_id"))
 
 
+BACKFILL_SCHEMA = T.StructType(
+    [
+        T.StructField("entry", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("athlete_id", T.LongType()),
+        *CURATED.fields,
+        T.StructField("stamp", T.StringType()),
+    ]
+)
+
+
 def curate_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: curate every candidate snapshot and write it partitioned by stamp."""
+    """Backfill: curate every candidate snapshot and write it partitioned by stamp.
+
+    Returns the written backfill read back with its declared types, so the
+    (largest) curate job runs once.
+    """
     inp = inputs(spark, data_dir)
     out = work_path(spark, "curate_all_snapshots", "curated_by_stamp")
     assert_not_an_input(out, [inp.path("snapshot_rows")])
     write_csv(curate_all(inp), out, partition_by=["stamp"])
-    return curate_all(inp).select(*BACKFILL_COLUMNS)
+    return read_csv_exact(spark, out, BACKFILL_SCHEMA).select(*BACKFILL_COLUMNS)
 
 
 def curate_latest_per_athlete(spark: SparkSession, data_dir: str) -> DataFrame:

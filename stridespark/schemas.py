@@ -185,3 +185,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "mode": "FAILFAST",
 }
+
+# Reading our own CSV back exactly: Spark writes an empty string as "" and a
+# null as an empty field. With the default null marker both read as null; a
+# marker that never occurs in text keeps "" as an empty string.
+CSV_EXACT_READ = {**CSV_OPTIONS, "nullValue": "\u0000"}

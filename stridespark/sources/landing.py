@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stridespark.schemas import CSV_OPTIONS, CURATED, REQUIRED_SNAPSHOT_COLUMNS, SNAPSHOT_ROW
+from stridespark.schemas import CSV_EXACT_READ, CSV_OPTIONS, CURATED, REQUIRED_SNAPSHOT_COLUMNS, SNAPSHOT_ROW
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def read_snapshot_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     read as text and cast to its declared type, absent optional fields become
     typed nulls and a missing required field raises. Extra columns are kept.
     """
-    raw = spark.read.options(**{**CSV_OPTIONS, "inferSchema": "false"}).csv(path)
+    raw = spark.read.options(**{**CSV_EXACT_READ, "inferSchema": "false"}).csv(path)
     return conform_snapshot(raw)
 
 
@@ -62,7 +62,10 @@ def conform_snapshot(df: DataFrame) -> DataFrame:
     typed = []
     for field in SNAPSHOT_ROW.fields:
         if field.name in present:
-            typed.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            value = F.col(field.name)
+            if not isinstance(field.dataType, T.StringType) and isinstance(df.schema[field.name].dataType, T.StringType):
+                value = F.nullif(value, F.lit(""))
+            typed.append(value.cast(field.dataType).alias(field.name))
         else:
             typed.append(F.lit(None).cast(field.dataType).alias(field.name))
     extras = [F.col(c) for c in df.columns if c not in {f.name for f in SNAPSHOT_ROW.fields}]
@@ -86,3 +89,8 @@ def read_curated_csv(spark: SparkSession, folder: str) -> DataFrame:
             for f in CURATED.fields
         ]
     )
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read CSV this package wrote, with declared types and empty strings kept apart from nulls."""
+    return spark.read.schema(schema).options(**CSV_EXACT_READ).option("enforceSchema", "false").csv(path)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from stridespark.operators.curate import curate
 from stridespark.operators.snapshots import candidate_snapshots, latest_snapshot
-from stridespark.schemas import CSV_OPTIONS, CURATED, MANIFEST
+from stridespark.schemas import CURATED, MANIFEST
 from stridespark.sinks.files import path_exists, write_csv
-from stridespark.sources.landing import conform_snapshot
+from stridespark.sources.landing import conform_snapshot, read_csv_exact
 
 NEWEST_STATE = "newest_seen"
 
@@ -95,4 +95,4 @@ def run_incremental_refresh(
 
 def read_refreshed(spark: SparkSession, out: str) -> DataFrame:
     """The refreshed curated output as written (empty text stays empty text)."""
-    return spark.read.schema(CURATED).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(out.rstrip("/") + "/*.csv")
+    return read_csv_exact(spark, out.rstrip("/") + "/*.csv", CURATED)
