@@ -12,12 +12,13 @@ import ast
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from stridespark.functions.json import is_object, parsed_body, variant_elements
+from stridespark.sources.landing import file_manifest
 
 
 def _literal_to_json(text: str | None) -> str | None:
@@ -39,18 +40,48 @@ def python_literal_as_json(texts: pd.Series) -> pd.Series:
     return texts.map(_literal_to_json)
 
 
+# Printout files decoded per task: each holds a whole run (up to a few MB of
+# text) and literal evaluation is CPU-bound, so the stage is sized by file count.
+FILES_PER_TASK = 2
+
+
+def read_repr_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-file texts of the printout snapshots under ``root`` as ``(entry, text)``.
+
+    ``entry`` is the first path segment under ``root``. Every file is read
+    whole (never a prefix). The decode stage gets one task per
+    ``FILES_PER_TASK`` files, sized from the listing, which reads no content.
+    """
+    n_files = file_manifest(spark, root).count()
+    tasks = max(spark.sparkContext.defaultParallelism, -(-n_files // FILES_PER_TASK))
+    root = root.rstrip("/")
+    texts = (
+        spark.read.option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .text(root)
+        .select(F.input_file_name().alias("path"), F.col("value").alias("text"))
+    )
+    relative = F.substring_index(F.regexp_extract("path", r"^(?:file:)?(.*)$", 1), root + "/", -1)
+    return texts.select(F.split(relative, "/").getItem(0).alias("entry"), "text").repartition(tasks)
+
+
 def recover_repr_snapshots(files: DataFrame, name: str = "entry", text: str = "text") -> DataFrame:
-    """``(entry, text)`` printouts -> one row per record: entry, pos, record (JSON), or
-    one row with ``recovered = false`` for a file whose text is not a list of records."""
+    """``(entry, text)`` printouts -> one row per record: entry, pos, record (JSON), recovered.
+
+    A file whose text is not a list of records gives one row with
+    ``recovered = false``; a file holding an empty list gives no rows. Each
+    text is decoded exactly once.
+    """
     parsed = files.select(F.col(name).alias("entry"), parsed_body(python_literal_as_json(F.col(text))).alias("v"))
     elements = variant_elements("v")
-    ok = F.coalesce(
-        elements.isNotNull() & F.forall(elements, is_object), F.lit(False)
-    )
-    good = parsed.where(ok).select("entry", F.posexplode(elements).alias("pos", "record")).select(
-        "entry", F.col("pos").cast("int").alias("pos"), F.to_json("record").alias("record"), F.lit(True).alias("recovered")
-    )
-    bad = parsed.where(~ok).select(
-        "entry", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("record"), F.lit(False).alias("recovered")
+    ok = F.coalesce(elements.isNotNull() & F.forall(elements, is_object), F.lit(False))
+    # Flag and elements are computed once per file, before exploding, so the
+    # per-record rows carry them as plain columns.
+    checked = parsed.select("entry", ok.alias("recovered"), F.when(ok, elements).alias("elements"))
+    exploded = checked.select("entry", "recovered", F.posexplode_outer("elements").alias("pos", "record"))
+    return exploded.where(~F.col("recovered") | F.col("pos").isNotNull()).select(
+        "entry",
+        F.col("pos").cast("int").alias("pos"),
+        F.to_json("record").alias("record"),
+        "recovered",
     )
-    return good.unionByName(bad)
