@@ -19,6 +19,8 @@ from stridespark.operators.curate import curate
 from stridespark.operators.flatten import flatten_records
 from stridespark.operators.snapshots import candidate_snapshots, latest_entry
 from stridespark.sinks.files import assert_not_an_input, csv_snapshot_sink, json_snapshot_sink, text_safe, write_csv
+from stridespark.schemas import CSV_EXACT_READ
+from stridespark.sinks.catalog import external_table
 from stridespark.sources.landing import file_manifest, read_curated_csv, read_snapshot_csv
 from stridespark.sources.pages import json_records_decode
 
@@ -45,6 +47,25 @@ def curate_pipeline(spark: SparkSession, root: str, out: str) -> DataFrame:
     return curated
 
 
+def landing_csv_table(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """Register every ``*.csv`` file under ``root`` (any depth) as catalog table ``name``.
+
+    Columns are read as text by header name, so snapshots written with
+    different column orders line up; the ``entry`` column names the snapshot
+    each row came from.
+    """
+    external_table(
+        spark,
+        name,
+        root,
+        "csv",
+        {**{k: v for k, v in CSV_EXACT_READ.items() if k != "mode"}, "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"},
+    )
+    root = root.rstrip("/")
+    relative = F.substring_index(F.regexp_extract(F.input_file_name(), r"^(?:file:)?(.*)$", 1), root + "/", -1)
+    return spark.table(name).withColumn("entry", F.split(relative, "/").getItem(0))
+
+
 def explore_pipeline(spark: SparkSession, folder: str, start=None, end=None, label: str | None = None,
                      end_mode: str = "day") -> dict[str, DataFrame]:
     """The dashboard's views of a curated folder: preview, bounds, filtered rows, labels, lookup."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridespark.operators.snapshots import candidate_snapshots, latest_entry
-from stridespark.plans.folders import curate_pipeline, explore_pipeline, ingest_pipeline
+from stridespark.plans.folders import curate_pipeline, explore_pipeline, ingest_pipeline, landing_csv_table
 from stridespark.sinks.files import csv_snapshot_sink
 from stridespark.sources.landing import file_manifest, read_curated_csv, read_snapshot_csv
 from stridespark.sources.pages import BadPageError, json_records_decode
@@ -91,3 +91,12 @@ def test_snapshot_reader_binds_by_name_and_checks_required(spark, scratch):
     csv_snapshot_sink(missing, folder, "20240302070000")
     with pytest.raises(ValueError):
         read_snapshot_csv(spark, f"{folder}/my_activity_data_20240302070000.csv")
+
+
+def test_landing_table_covers_csv_snapshots_only(spark, landing):
+    ingest_pipeline(_pages(spark, [[FULL, NO_HR]]), landing, "20240301060000")
+    ingest_pipeline(_pages(spark, [[NO_GPS]]), landing, "20240302060000")
+    ingest_pipeline(_pages(spark, [[FULL]]), landing, "20240303060000", fmt="json")
+    table = landing_csv_table(spark, "landing_probe_" + uuid.uuid4().hex[:8], landing)
+    counts = {r.entry: r["count"] for r in table.groupBy("entry").count().collect()}
+    assert counts == {"my_activity_data_20240301060000.csv": 2, "my_activity_data_20240302060000.csv": 1}
