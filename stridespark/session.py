@@ -12,7 +12,6 @@ of our own is created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,23 +57,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the work root that no earlier call has used."""
     return work_path(spark, *parts, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` calls."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    """True when the path lives on the local file system."""
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder if it does not exist."""
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

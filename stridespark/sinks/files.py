@@ -105,6 +105,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (a listing call, no data read)."""
     fs, p = _fs(spark, path)

@@ -13,21 +13,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stridespark.operators.curate import curate
 from stridespark.operators.snapshots import candidate_snapshots, latest_snapshot
 from stridespark.schemas import CURATED, MANIFEST
-from stridespark.sinks.files import path_exists, write_csv
+from stridespark.sinks.files import path_exists, path_is_dir, write_csv
 from stridespark.sources.landing import conform_snapshot, read_csv_exact
 
 NEWEST_STATE = "newest_seen"
 
+# The fixed schema of Spark's binaryFile source; ``content`` is never selected.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 
 def landing_listing_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream of ``(path, entry, length, modification_time)`` for files landing under ``root``."""
     root = root.rstrip("/")
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
         .option("recursiveFileLookup", "true")
         .load(root)
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
@@ -53,8 +65,28 @@ def _newer(a: tuple[str, str] | None, b: tuple[str, str] | None) -> bool:
     return a[0] > b[0] or (a[0] == b[0] and a[1] < b[1])
 
 
-def refresh_batch(spark: SparkSession, batch: DataFrame, rows: DataFrame, out: str, state: str) -> None:
-    """Rebuild the curated output when this batch brings a newer candidate than any seen."""
+def rows_from_table(rows: DataFrame):
+    """Snapshot reader over a table of snapshot rows tagged with ``entry``."""
+    return lambda entry: conform_snapshot(rows.where(F.col("entry") == entry).drop("entry"))
+
+
+def rows_from_folder(spark: SparkSession, root: str):
+    """Snapshot reader over a landing folder: the CSV files under ``<root>/<entry>``."""
+    from stridespark.sources.landing import read_snapshot_csv
+
+    def read(entry: str) -> DataFrame:
+        base = f"{root.rstrip('/')}/{entry}"
+        return read_snapshot_csv(spark, base if entry.endswith(".csv") and not path_is_dir(spark, base) else base + "/*.csv")
+
+    return read
+
+
+def refresh_batch(spark: SparkSession, batch: DataFrame, rows, out: str, state: str) -> None:
+    """Rebuild the curated output when this batch brings a newer candidate than any seen.
+
+    ``rows`` is a table of snapshot rows tagged with ``entry``, or a function
+    from an entry to its rows (see :func:`rows_from_folder`).
+    """
     best = latest_snapshot(candidate_snapshots(batch)).first()
     if best is None:
         return
@@ -66,8 +98,8 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, rows: DataFrame, out: s
             seen = (row["stamp"], row["entry"])
     if not _newer(incoming, seen):
         return
-    snapshot = conform_snapshot(rows.where(F.col("entry") == incoming[1]).drop("entry"))
-    write_csv(curate(snapshot), out)
+    reader = rows if callable(rows) else rows_from_table(rows)
+    write_csv(curate(reader(incoming[1])), out)
     spark.createDataFrame([incoming], "stamp string, entry string").coalesce(1).write.mode("overwrite").parquet(state)
 
 

@@ -80,3 +80,17 @@ def test_no_candidate_is_a_clear_error(spark):
     listing = spark.createDataFrame([("other.csv",), ("my_activity_data.csv",)], "entry string")
     with pytest.raises(LookupError):
         latest_entry(candidate_snapshots(listing))
+
+
+def test_select_rename_and_names(spark):
+    import datetime as dt
+
+    from stridespark.functions.text import snapshot_name, snapshot_stamp, stamp_of
+    from stridespark.operators.curate import rename_with_units, select_activity_columns
+
+    flat = _flat(spark, [CASES[0][0]]).withColumn("id", F.lit(5).cast("long"))
+    kept = rename_with_units(select_activity_columns(flat, keep=("id",)))
+    assert kept.columns[:3] == ["id", "name", "distance_m"] and "max_speed_m_sec" in kept.columns
+    df = spark.createDataFrame([(dt.datetime(2024, 7, 3, 6, 0, 5),)], "ts timestamp")
+    row = df.select(snapshot_name(stamp_of("ts")).alias("n")).select("n", snapshot_stamp("n").alias("s")).first()
+    assert (row.n, row.s) == ("my_activity_data_20240703060005.csv", "20240703060005")

@@ -87,3 +87,18 @@ def test_history_stream_equals_batch_history(spark, scratch):
     want = sorted(tuple(map(repr, r)) for r in batch.select(*cols).collect())
     assert got == want
     assert tuple(map(repr, (1, "", 5, "20240303060000", 2))) in got
+
+
+def test_refresh_over_a_real_landing_folder(spark, scratch):
+    from stridespark.sinks.files import csv_snapshot_sink
+
+    base = os.path.join(scratch, f"landing-stream-{uuid.uuid4().hex}")
+    rows = _rows(spark, ROWS)
+    for entry in ["my_activity_data_20240303060000.csv", "my_activity_data_20240301060000.csv"]:
+        stamp = entry.split("_")[-1].split(".")[0]
+        csv_snapshot_sink(rows.where(F.col("entry") == entry).drop("entry"), f"{base}/landing", stamp)
+    listing = refresh.landing_listing_stream(spark, f"{base}/landing")
+    reader = refresh.rows_from_folder(spark, f"{base}/landing")
+    refresh.run_incremental_refresh(spark, listing, reader, f"{base}/out", f"{base}/ck")
+    got = sorted((repr(r.name), r.kudos_count) for r in refresh.read_refreshed(spark, f"{base}/out").collect())
+    assert got == [(repr(""), 5), (repr(None), 2), (repr(None), 3)]
