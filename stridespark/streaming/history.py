@@ -99,4 +99,5 @@ def run_history_stream(
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        ordered.unpersist()
     return query
