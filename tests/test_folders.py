@@ -100,3 +100,20 @@ def test_landing_table_covers_csv_snapshots_only(spark, landing):
     table = landing_csv_table(spark, "landing_probe_" + uuid.uuid4().hex[:8], landing)
     counts = {r.entry: r["count"] for r in table.groupBy("entry").count().collect()}
     assert counts == {"my_activity_data_20240301060000.csv": 2, "my_activity_data_20240302060000.csv": 1}
+
+
+def test_single_part_output_passes_the_strict_check(spark, scratch):
+    from stridespark.operators.snapshots import assert_outputs_ok, output_file_check
+    from stridespark.sinks.files import write_csv
+
+    root = os.path.join(scratch, f"outputs-{uuid.uuid4().hex}")
+    df = spark.range(100).select(F.col("id"), F.lit("x").alias("name")).repartition(4)
+    write_csv(df, f"{root}/transformed_activity_data_final", single_file=True)
+    write_csv(df, f"{root}/transformed_activity_data_parts")
+    checks = output_file_check(file_manifest(spark, root))
+    got = {r.entry: (r.csv_files, r.ok) for r in checks.collect()}
+    assert got["transformed_activity_data_final"] == (1, True)
+    assert got["transformed_activity_data_parts"][1] is False
+    assert_outputs_ok(checks, ["transformed_activity_data_final"])
+    with pytest.raises(ValueError):
+        assert_outputs_ok(checks, ["transformed_activity_data_parts"])
