@@ -28,9 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stridespark.llm.common import WorkerCache, texts, tokenizer_file
+from stridespark.llm.common import WorkerCache, read_table, texts, tokenizer_file
 from stridespark.llm.pretokens import PATTERN, has_unsettled_character, split_pretokens
-from stridespark.sources.tables import read_table
 
 BLOCK_CHARS = 32_000_000
 

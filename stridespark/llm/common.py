@@ -9,6 +9,9 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 
 from stridespark.session import checkpoint_dir
+from stridespark.sources.tables import read_table
+
+__all__ = ["WorkerCache", "read_table", "stored", "texts", "tokenizer_file"]
 
 
 def texts(column, rows: int = 256) -> Iterator[str]:

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stridespark.llm.common import stored
-from stridespark.sources.tables import read_table
+from stridespark.llm.common import read_table, stored
 
 #: Runs of digits, letters a-z and all that is not ASCII, in lower-cased text.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridespark.llm.common import stored
+from stridespark.llm.common import read_table, stored
 from stridespark.llm.components import connected_components, spanning_links
-from stridespark.sources.tables import read_table
 
 #: Vectors whose principal axes order the coordinates. Any axes give the same links.
 SAMPLE = 4_096

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stridespark.llm.common import stored
-from stridespark.sources.tables import read_table
+from stridespark.llm.common import read_table, stored
 
 WHITE = b" \t\n\v\f\r"
 HASHES = 4

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stridespark.llm.common import stored
-from stridespark.sources.tables import read_table
+from stridespark.llm.common import read_table, stored
 
 BUNDLES = 32_768
 #: Parts into which the rows of each shard are numbered side by side.

@@ -19,9 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridespark.llm.common import stored, texts
+from stridespark.llm.common import read_table, stored, texts
 from stridespark.llm.components import connected_components, spanning_links
-from stridespark.sources.tables import read_table
 
 #: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, which generates the binary Golay code of 23 bits.
 GOLAY_GENERATOR = 0b110001110101

@@ -21,9 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridespark.llm.common import WorkerCache, texts, tokenizer_file
+from stridespark.llm.common import WorkerCache, read_table, texts, tokenizer_file
 from stridespark.llm.pretokens import has_unsettled_character, split_pretokens
-from stridespark.sources.tables import read_table
 
 TABLE_SIZE = 32_768
 COUNTER_LIMIT = 400_000
