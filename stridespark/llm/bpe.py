@@ -32,6 +32,8 @@ from stridespark.llm.common import WorkerCache, read_table, texts, tokenizer_fil
 from stridespark.llm.pretokens import PATTERN, has_unsettled_character, split_pretokens
 
 BLOCK_CHARS = 32_000_000
+#: Words after which the documents of a block go on in a further row.
+ROW_WORDS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -58,13 +60,13 @@ def encode(
     shared = spark.sparkContext.broadcast(pickle.dumps(ranks))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_field = docs.schema[id_col]
-    # A row holds either the words of one bucket (words = true) or the stream of one document.
+    # A row holds either the words of one bucket (words = true) or the streams of some documents.
     schema = T.StructType(
         [
             T.StructField("bucket", T.IntegerType()),
             T.StructField("block", T.LongType()),
             T.StructField("words", T.BooleanType()),
-            T.StructField("id", id_field.dataType),
+            T.StructField("ids", T.ArrayType(id_field.dataType)),
             T.StructField("payload", T.BinaryType()),
         ]
     )
@@ -86,7 +88,7 @@ def encode(
         of = _word_encoder(shared.value)
         for batch in batches:
             payloads = [
-                _pack_ids([of[word] for word in pickle.loads(_unzip(payload))]) if is_words else payload
+                _encode_pack(payload, of) if is_words else payload
                 for is_words, payload in zip(batch.column(2).to_pylist(), batch.column(4).to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(payloads, pa.binary())], schema=batch.schema)
@@ -94,20 +96,18 @@ def encode(
     def put_together(batches):
         number, packs, lookup = None, [], None
         for batch in batches:
-            keys, found = [], []
             for row, (block, is_words, payload) in enumerate(zip(*(batch.column(i).to_pylist() for i in (1, 2, 4)))):
                 if block != number:
                     number, packs, lookup = block, [], None
                 if is_words:
-                    packs.append(_unpack_ids(payload))
+                    packs.append(payload)
                     continue
-                lookup = lookup or _Ragged.joined(packs)
-                keys.append(row)
-                found.append(lookup.take(_unpack_stream(payload)))
-            if keys:
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(3).take(pa.array(keys)), ids], [id_col, "ids"])
+                lookup = lookup or _WordIds(packs)
+                sizes, words = _unpack_streams(payload)
+                ids, places = lookup.take(words)
+                offsets = places[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([batch.column(3).slice(row, 1).flatten(), lists], [id_col, "ids"])
 
     parts = docs.select(id_col, text_col).mapInArrow(take_apart, schema)
     encoded = parts.repartition(buckets, "bucket").mapInArrow(encode_words, schema)
@@ -148,49 +148,57 @@ class _Block:
         self.ids.append(key)
         self.chars += len(text)
 
+    def groups(self) -> list[slice]:
+        """Runs of documents that share a row."""
+        row = np.cumsum([len(s) for s in self.streams]) // ROW_WORDS
+        cuts = (np.flatnonzero(np.diff(row)) + 1).tolist()
+        return [slice(*ends) for ends in zip([0, *cuts], [*cuts, len(row)])]
+
     def rows(self, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
-        """The words by bucket, and the streams with word numbers in the order of the buckets."""
+        """The words by bucket, then the streams. Words are numbered by falling frequency, which compresses well."""
         block = (TaskContext.get().partitionId() << 32) + self.number
-        words = list(self.words)
-        bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % self.buckets for w in words), np.int64, len(words))
-        order = np.argsort(bucket, kind="stable")
-        place = np.empty(len(words), np.uint32)
-        place[order] = np.arange(len(words), dtype=np.uint32)
-        ends = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
-        full = [b for b in range(self.buckets) if ends[b] < ends[b + 1]]
-        packs = [_zip(pickle.dumps([words[i] for i in order[ends[b] : ends[b + 1]]])) for b in full]
-        yield _part_rows(full, block, True, pa.nulls(len(full), id_type), packs)
-        for start in range(0, len(self.ids), 1000):
-            streams = [_pack_stream(place[s]) for s in self.streams[start : start + 1000]]
-            ids = pa.array([key.as_py() for key in self.ids[start : start + 1000]], id_type)
-            yield _part_rows([(start + i) % self.buckets for i in range(len(streams))], block, False, ids, streams)
-
-
-def _part_rows(buckets: list[int], block: int, words: bool, ids: pa.Array, payloads: list[bytes]) -> pa.RecordBatch:
-    n = len(buckets)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(buckets, pa.int32()), pa.array([block] * n, pa.int64()), pa.array([words] * n), ids, pa.array(payloads, pa.binary())],
-        ["bucket", "block", "words", "id", "payload"],
-    )
-
-
-class _Ragged:
-    """Token ids of many words in one array, word after word."""
-
-    def __init__(self, lengths: np.ndarray, ids: np.ndarray):
-        self.lengths, self.ids = lengths.astype(np.int64), ids
-        self.starts = np.cumsum(self.lengths) - self.lengths
-
-    @classmethod
-    def joined(cls, packs: list[tuple[np.ndarray, np.ndarray]]) -> _Ragged:
-        packs = packs or [(np.zeros(0, np.int64), np.zeros(0, np.int32))]
-        return cls(*(np.concatenate(x) for x in zip(*packs)))
-
-    def take(self, words: np.ndarray) -> np.ndarray:
+        words, n = list(self.words), len(self.words)
+        counts = np.zeros(n, np.int64)
+        for group in self.groups():
+            counts += np.bincount(np.concatenate(self.streams[group]), minlength=n)
+        order = np.argsort(-counts, kind="stable")
+        number = np.empty(n, np.uint32)
+        number[order] = np.arange(n, dtype=np.uint32)
+        bucket = np.fromiter((xxhash.xxh3_64_intdigest(words[i]) % self.buckets for i in order), np.int64, n)
+        by_bucket = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[by_bucket], np.arange(self.buckets + 1))
+        for b in np.flatnonzero(np.diff(ends)):
+            numbers = by_bucket[ends[b] : ends[b + 1]]
+            pack = _zip(pickle.dumps((_small(np.diff(numbers, prepend=0)), [words[i] for i in order[numbers]])))
+            yield _part_row(b, block, True, pa.nulls(1, pa.list_(id_type)), pack)
+        for row, group in enumerate(self.groups()):
+            ids = pa.array([[key.as_py() for key in self.ids[group]]], pa.list_(id_type))
+            yield _part_row(row % self.buckets, block, False, ids, _pack_streams(self.streams[group], number))
+
+
+def _part_row(bucket: int, block: int, words: bool, ids: pa.Array, payload: bytes) -> pa.RecordBatch:
+    columns = [pa.array([bucket], pa.int32()), pa.array([block], pa.int64()), pa.array([words]), ids, pa.array([payload], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "block", "words", "ids", "payload"])
+
+
+class _WordIds:
+    """The token ids of a block's words by word number, from the packs of all buckets."""
+
+    def __init__(self, packs: list[bytes]):
+        nothing = [(np.zeros(0, np.int64),) * 3]
+        found = [pickle.loads(_unzip(pack)) for pack in packs] or nothing
+        numbers = np.concatenate([np.cumsum(steps, dtype=np.int64) for steps, _, _ in found])
+        lengths = np.concatenate([lengths for _, lengths, _ in found]).astype(np.int64)
+        self.ids = np.concatenate([ids.astype(np.int32) for _, _, ids in found])
+        self.starts, self.lengths = np.empty(len(numbers), np.int64), np.empty(len(numbers), np.int64)
+        self.starts[numbers], self.lengths[numbers] = np.cumsum(lengths) - lengths, lengths
+
+    def take(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words one after another, and where each word's begin, plus the end."""
         lengths = self.lengths[words]
-        ends = np.cumsum(lengths)
-        shift = np.repeat(self.starts[words] - (ends - lengths), lengths)
-        return self.ids[shift + np.arange(len(shift))]
+        places = np.concatenate([[0], np.cumsum(lengths)])
+        shift = np.repeat(self.starts[words] - places[:-1], lengths)
+        return self.ids[shift + np.arange(len(shift))], places
 
 
 def _zip(data: bytes) -> bytes:
@@ -201,26 +209,27 @@ def _unzip(data: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data)
 
 
-def _pack_stream(numbers: np.ndarray) -> bytes:
-    """Word numbers with equal-ranking bytes side by side, which compresses well."""
-    return _zip(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).tobytes())
+def _small(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
 
 
-def _unpack_stream(payload: bytes) -> np.ndarray:
-    planes = np.frombuffer(_unzip(payload), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+def _pack_streams(streams: list[np.ndarray], number: np.ndarray) -> bytes:
+    """Word numbers of some documents, with bytes of equal rank side by side."""
+    planes = number[np.concatenate(streams)].view(np.uint8).reshape(-1, 4).T
+    return _zip(pickle.dumps((_small(np.array([len(s) for s in streams])), np.ascontiguousarray(planes))))
 
 
-def _pack_ids(ids: list[list[int]]) -> bytes:
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for word in ids for i in word), np.int64, int(lengths.sum()))
-    small = [x.astype(np.min_scalar_type(int(x.max(initial=0)))) for x in (lengths, flat)]
-    return _zip(pickle.dumps(small))
+def _unpack_streams(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
+    sizes, planes = pickle.loads(_unzip(payload))
+    return sizes, np.ascontiguousarray(planes.T).view(np.uint32).ravel()
 
 
-def _unpack_ids(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
-    lengths, ids = pickle.loads(_unzip(payload))
-    return lengths, ids.astype(np.int32)
+def _encode_pack(pack: bytes, of: WorkerCache) -> bytes:
+    steps, words = pickle.loads(_unzip(pack))
+    ids = [of[word] for word in words]
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    flat = np.fromiter((i for word in ids for i in word), np.int64, int(lengths.sum()))
+    return _zip(pickle.dumps((steps, _small(lengths), _small(flat))))
 
 
 @lru_cache(maxsize=1)
