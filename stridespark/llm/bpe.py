@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from stridespark.llm.common import WorkerCache, read_table, texts, tokenizer_file
 from stridespark.llm.pretokens import PATTERN, has_unsettled_character, split_pretokens
 
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 24_000_000
 #: Words after which the documents of a block go on in a further row.
 ROW_WORDS = 200_000
 
@@ -85,7 +85,7 @@ def encode(
             yield from block.rows(id_type)
 
     def encode_words(batches):
-        of = _word_encoder(shared.value)
+        of = WorkerCache(_encoding(shared.value).encode_ordinary, 200_000)
         for batch in batches:
             payloads = [
                 _encode_pack(payload, of) if is_words else payload
@@ -233,11 +233,10 @@ def _encode_pack(pack: bytes, of: WorkerCache) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(ranks: bytes) -> WorkerCache:
+def _encoding(ranks: bytes):
     import tiktoken
 
-    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=pickle.loads(ranks), special_tokens={})
-    return WorkerCache(encoding.encode_ordinary)
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=pickle.loads(ranks), special_tokens={})
 
 
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
