@@ -27,7 +27,7 @@ HASHES = 1 << 20
 #: Word beginnings stand in for stems, so inflected forms count together.
 BEGINNINGS = (4, 5)
 #: Labelled documents to learn from, at most.
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 10_000
 FOLDS = 3
 #: Chi-square from which a feature counts as telling, and documents that must hold it.
 TELLING, LEAST_DOCUMENTS = 15.0, 3
@@ -62,9 +62,17 @@ class Examples:
     features: np.ndarray
     count: int
 
+    @classmethod
+    def of(cls, lists: pd.Series) -> Examples:
+        """From a list of features for each document, without those that too few hold to be telling."""
+        flat = np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int32)
+        rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
+        common = np.bincount(flat, minlength=HASHES)[flat] >= LEAST_DOCUMENTS
+        return cls(rows[common], flat[common], len(lists))
+
     def part(self, keep: np.ndarray) -> Examples:
         """The documents where ``keep`` holds, numbered anew."""
-        number = np.cumsum(keep) - 1
+        number = (np.cumsum(keep) - 1).astype(np.int32)
         held = keep[self.rows]
         return Examples(number[self.rows[held]], self.features[held], int(keep.sum()))
 
@@ -97,7 +105,7 @@ def telling_features(x: Examples, y: np.ndarray) -> np.ndarray:
 def fit_linear(x: Examples, earlier: np.ndarray, y: np.ndarray, steps: int = 150, rate: float = 0.08, decay: float = 1e-4) -> Linear:
     """Fit by Adam on all examples at once, over the telling features only."""
     telling = telling_features(x, y)
-    column = np.full(HASHES, -1)
+    column = np.full(HASHES, -1, np.int32)
     column[telling] = np.arange(len(telling))
     columns = column[x.features]
     rows, columns = x.rows[columns >= 0], columns[columns >= 0]
@@ -138,9 +146,7 @@ class ToxicityChain:
             return pd.Series([text_features(text or "", of) for text in column])
 
         rows = labelled.select(features(text_col).alias("features"), *categories).toPandas()
-        sizes = rows.features.map(len).to_numpy(np.int64) if len(rows) else np.zeros(0, np.int64)
-        flat = np.concatenate(rows.features.tolist()).astype(np.int64) if len(rows) else np.zeros(0, np.int64)
-        x = Examples(np.repeat(np.arange(len(rows)), sizes), flat, len(rows))
+        x = Examples.of(rows.pop("features"))
         fold = np.arange(len(rows)) % folds
         models, earlier = [], np.zeros((len(rows), 0))
         for category in categories:
