@@ -24,8 +24,8 @@ def snapshot_stamp(name: Column | str) -> Column:
 
 
 def snapshot_day(stamp: Column | str) -> Column:
-    """The calendar day named by the first eight digits of a stamp."""
-    return F.to_date(F.substring(_col(stamp), 1, 8), "yyyyMMdd")
+    """The calendar day named by the first eight digits of a stamp; null when they are no date."""
+    return F.to_date(F.try_to_timestamp(F.substring(_col(stamp), 1, 8), F.lit("yyyyMMdd")))
 
 
 def snapshot_name(stamp: Column | str, prefix: str = "my_activity_data", ext: str = "csv") -> Column:

@@ -1,11 +1,7 @@
-"""Fetch jobs: pull pages of activities per account from the fitness service.
-
-``fetch_accounts`` is the production job: it plans the requests from the
-accounts table and fetches on the executors with token refresh, retries and
-rate-limit waits (see ``stridespark.sources.api``). ``live_activity_fetch``
-runs the same client policy over the recorded fetch log, replaying each
-page's recorded responses in order, so the policy's outcome per page (final
-status, attempts used, token refreshes) can be checked against what happened.
+"""Fetch jobs: plan the page requests of all accounts and fetch them from the fitness service.
+
+Fetching runs on the executors with token refresh, retries and rate-limit waits
+(see ``stridespark.sources.api``).
 """
 
 from __future__ import annotations
@@ -13,33 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stridespark.functions.json import body_verdict, parsed_body, variant_elements
 from stridespark.plans.inputs import inputs
-from stridespark.sources.api import ActivityApiClient, fetch_pages, fetch_plan, replay_fetches
+from stridespark.sources.api import ActivityApiClient, fetch_pages, fetch_plan
+
+
+def fetch_schedule_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests that a live fetch issues for every enabled account."""
+    return fetch_plan(inputs(spark, data_dir).accounts).select("account", "athlete_id", "page", "per_page")
 
 
 def fetch_accounts(spark: SparkSession, data_dir: str, client_for: Callable[[str], ActivityApiClient]) -> DataFrame:
     """Fetch every enabled account's pages with live clients built by ``client_for``."""
     inp = inputs(spark, data_dir)
     return fetch_pages(fetch_plan(inp.accounts), client_for)
-
-
-def live_activity_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per recorded page request: the client's final status, attempts, token refreshes and records."""
-    inp = inputs(spark, data_dir)
-    fetched = replay_fetches(inp.api_pages)
-    parsed = parsed_body("body")
-    verdict = body_verdict("status", parsed)
-    return fetched.select(
-        "account",
-        "run_stamp",
-        "page",
-        "status",
-        "attempts",
-        "token_refreshes",
-        "recorded_attempts",
-        verdict.alias("verdict"),
-        F.when(verdict == "ok", F.size(variant_elements(parsed))).cast("bigint").alias("records"),
-    )

@@ -50,8 +50,8 @@ def curate_pipeline(spark: SparkSession, root: str, out: str) -> DataFrame:
 def landing_csv_table(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Register every ``*.csv`` file under ``root`` (any depth) as catalog table ``name``.
 
-    Columns are read as text by header name, so snapshots written with
-    different column orders line up; the ``entry`` column names the snapshot
+    Columns are read as text by their place, so all snapshots must share one
+    column order; ``read_snapshot_csv`` binds by name instead. The ``entry`` column names the snapshot
     each row came from.
     """
     external_table(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stridespark.operators import snapshots as ops
 from stridespark.plans.inputs import inputs
@@ -11,8 +12,10 @@ from stridespark.session import fresh_work_path
 from stridespark.sinks.catalog import append_rows, create_table_if_absent, external_table
 
 LANDING_TABLE = "landing_snapshot_rows"
+LANDING_FILES_TABLE = "landing_snapshot_files"
 CSV_SNAPSHOTS_VIEW = "landing_csv_snapshots"
 WAREHOUSE_TABLE = "raw.global_activity"
+STAGE_COLUMNS = ["entry", "id", "name", "distance", "moving_time", "elapsed_time", "start_date", "kudos_count", "athlete_id"]
 
 
 def output_file_check(spark: SparkSession, data_dir: str, strict_for: list[str] | None = None) -> DataFrame:
@@ -43,40 +46,34 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All CSV snapshot files of the landing folder under one catalog name.
+    """All CSV snapshot files of the landing folder under one lasting catalog name.
 
-    The stored snapshot content is registered as an external table; the view
-    on top keeps rows of entries whose listed name ends with ``.csv``.
+    ``landing_csv_snapshots`` is a catalog view with all columns of the stored
+    snapshots, limited to entries listed with a name that ends in ``.csv``.
     """
     inp = inputs(spark, data_dir)
     external_table(spark, LANDING_TABLE, inp.path("snapshot_rows"), "parquet")
-    csv_entries = (
-        inp.snapshot_files.where(F.col("entry").endswith(".csv")).select("entry").distinct()
-    )
-    csv_entries.createOrReplaceTempView("landing_csv_entries")
+    external_table(spark, LANDING_FILES_TABLE, inp.path("snapshot_files"), "parquet")
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {CSV_SNAPSHOTS_VIEW} AS
-        SELECT r.entry, r.id, r.name, r.distance, r.moving_time, r.elapsed_time,
-               r.start_date, r.kudos_count, r.athlete_id
-        FROM {LANDING_TABLE} r LEFT SEMI JOIN landing_csv_entries e ON r.entry = e.entry
+        CREATE OR REPLACE VIEW {CSV_SNAPSHOTS_VIEW} AS
+        SELECT r.* FROM {LANDING_TABLE} r
+        LEFT SEMI JOIN {LANDING_FILES_TABLE} f ON r.entry = f.entry AND endswith(f.entry, '.csv')
         """
     )
-    return spark.table(CSV_SNAPSHOTS_VIEW)
+    return spark.table(CSV_SNAPSHOTS_VIEW).select(*STAGE_COLUMNS)
 
 
-def load_global_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_global_activity(spark: SparkSession, data_dir: str, table: str = WAREHOUSE_TABLE) -> DataFrame:
     """Create the warehouse placeholder table if absent and append the staged rows.
 
-    Each run loads into a fresh table location registered under
-    ``raw.global_activity``: an external registration left by an earlier run
-    is unregistered (its files stay where they are). Creating the table again
-    never empties an existing one.
+    An existing table keeps its rows. The table remembers the folders it was loaded
+    from, so a load that is run again adds nothing.
     """
     inp = inputs(spark, data_dir)
-    if spark.catalog.tableExists(WAREHOUSE_TABLE) and spark.catalog.getTable(WAREHOUSE_TABLE).tableType == "EXTERNAL":
-        spark.sql(f"DROP TABLE {WAREHOUSE_TABLE}")
-    create_table_if_absent(spark, WAREHOUSE_TABLE, location=fresh_work_path(spark, "warehouse", "global_activity"))
-    create_table_if_absent(spark, WAREHOUSE_TABLE)
-    append_rows(inp.global_activity, WAREHOUSE_TABLE)
-    return spark.table(WAREHOUSE_TABLE)
+    create_table_if_absent(spark, table, location=fresh_work_path(spark, "warehouse", "global_activity"))
+    source = f"loaded.{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    if source not in {row.key for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}:
+        append_rows(inp.global_activity, table)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{source}' = 'true')")
+    return spark.table(table)

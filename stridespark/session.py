@@ -21,7 +21,8 @@ WORK_DIR_CONF = "spark.stridespark.work.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and return the session."""
+    """Pin the session time zone to UTC, accept JSON objects that repeat a key, and return the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
@@ -34,6 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="stridespark-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

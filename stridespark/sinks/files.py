@@ -120,14 +120,16 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 def publish(spark: SparkSession, staged: str, final: str) -> str:
     """Move a completely written folder from its staging path to its final name.
 
-    Snapshots are immutable: publishing under a name that already exists
-    fails instead of replacing it. The rename is atomic on HDFS and local
-    disks; object stores copy instead, so readers there also check ``_SUCCESS``.
+    A folder of that name is replaced: it is moved beside the staging path first
+    and left there, since it may be someone's only copy. Renames are atomic on HDFS
+    and local disks; object stores copy instead, so readers there also check ``_SUCCESS``.
     """
     fs, src = _fs(spark, staged)
     _, dst = _fs(spark, final)
     if fs.exists(dst):
-        raise FileExistsError(f"{final} is already published")
+        _, aside = _fs(spark, f"{staged.rstrip('/')}-replaced-{uuid.uuid4().hex}")
+        if not fs.rename(dst, aside):
+            raise OSError(f"could not move {final} aside")
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

@@ -7,9 +7,7 @@ pages in order with one client per account (one token, one rate budget), and
 the responses come back as rows ``(account, page, per_page, status, body,
 attempts, token_refreshes, waited_seconds, fetched_at)``.
 
-The transport is pluggable: the default speaks HTTPS with ``urllib``; a
-replay transport serves recorded responses so the retry policy can be run
-over fetch logs.
+The transport is pluggable: the default speaks HTTPS with ``urllib``.
 """
 
 from __future__ import annotations
@@ -167,64 +165,6 @@ def fetch_pages(
 
 def fetch_plan(accounts: DataFrame) -> DataFrame:
     """Requests for every enabled account: pages 1..``pages`` of ``per_page`` records."""
-    return accounts.where(F.col("enabled")).select(
-        "account", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page"), "per_page"
+    return accounts.where(F.col("enabled") & (F.col("pages") >= 1)).select(
+        "account", "athlete_id", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page"), "per_page"
     )
-
-
-@dataclass
-class ReplayTransport:
-    """Serves recorded responses in order; token requests get a fixed placeholder token."""
-
-    responses: list[tuple[int, str]]
-    position: int = 0
-
-    def __call__(self, method: str, url: str, headers: dict[str, str], params: dict[str, str]) -> Response:
-        if method == "POST":
-            return 200, {}, json.dumps({"access_token": "replayed-token"})
-        if self.position >= len(self.responses):
-            return 599, {}, ""
-        status, body = self.responses[self.position]
-        self.position += 1
-        return status, {"Retry-After": "0"} if status == 429 else {}, body
-
-
-def replay_fetches(attempts: DataFrame, max_attempts: int = 5) -> DataFrame:
-    """Run the client's retry policy over recorded attempts.
-
-    ``attempts`` holds ``(account, run_stamp, page, per_page, fetched_at,
-    status, body)`` rows; each page's attempts are replayed in fetch order.
-    Grouped by page, so a group is one page's handful of attempts.
-    """
-    schema = (
-        "account string, run_stamp string, page int, per_page int, status int, attempts int, "
-        "token_refreshes int, recorded_attempts int, body string"
-    )
-
-    def replay(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("fetched_at", kind="stable")
-        transport = ReplayTransport(list(zip(group["status"].astype(int), group["body"])))
-        client = ActivityApiClient(
-            "token", "activities", "id", "secret", "refresh", transport=transport,
-            max_attempts=max_attempts, sleep=lambda _s: None,
-        )
-        first = group.iloc[0]
-        status, body, tries = client.fetch_page(int(first["page"]), int(first["per_page"]))
-        return pd.DataFrame(
-            [
-                {
-                    "account": first["account"],
-                    "run_stamp": first["run_stamp"],
-                    "page": int(first["page"]),
-                    "per_page": int(first["per_page"]),
-                    "status": int(status),
-                    "attempts": int(tries),
-                    "token_refreshes": client.token_refreshes,
-                    "recorded_attempts": len(group),
-                    "body": body,
-                }
-            ]
-        )
-
-    cols = ["account", "run_stamp", "page", "per_page", "fetched_at", "status", "body"]
-    return attempts.select(*cols).distinct().groupBy("account", "run_stamp", "page").applyInPandas(replay, schema)

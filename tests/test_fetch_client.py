@@ -1,9 +1,7 @@
 import json
 
-import pytest
-
-from stridespark.plans import fetch as plans
-from stridespark.sources.api import ActivityApiClient, ReplayTransport, fetch_pages
+from stridespark.plans.fetch import fetch_schedule_plan
+from stridespark.sources.api import ActivityApiClient, fetch_pages
 from tests.compare import duck
 
 
@@ -59,12 +57,6 @@ def test_requests_carry_page_and_size():
     assert t.calls[-1][2] == {"page": "3", "per_page": "200"}
 
 
-def test_replay_transport_serves_in_order():
-    r = ReplayTransport([(429, "{}"), (200, "[]")])
-    c, _ = client(r)
-    assert c.fetch_page(1, 30) == (200, "[]", 2)
-
-
 def test_fetch_pages_runs_on_executors(spark):
     requests = spark.createDataFrame(
         [("a1", 1, 30), ("a1", 2, 30), ("b2", 1, 50)], "account string, page int, per_page int"
@@ -82,21 +74,10 @@ def test_fetch_pages_runs_on_executors(spark):
     assert rows == [("a1", 1, 200, '[{"id": 1}]'), ("a1", 2, 200, '[{"id": 2}]'), ("b2", 1, 200, '[{"id": 1}]')]
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_replayed_log_reaches_recorded_outcome(spark, request, which):
-    data_dir = request.getfixturevalue(which)
-    got = {(r.account, r.run_stamp, r.page): r for r in plans.live_activity_fetch(spark, data_dir).collect()}
+def test_schedule_has_a_request_for_each_page_of_enabled_accounts(spark, small_dir):
+    got = sorted(tuple(r) for r in fetch_schedule_plan(spark, small_dir).collect())
     _, rows = duck(
-        data_dir,
-        "SELECT DISTINCT account, run_stamp, page, fetched_at, status FROM api_pages ORDER BY fetched_at",
+        small_dir,
+        "SELECT account, athlete_id, unnest(range(1, pages + 1))::INT AS page, per_page FROM accounts WHERE enabled AND pages >= 1",
     )
-    seqs = {}
-    for acc, run, page, _, status in rows:
-        seqs.setdefault((acc, run, page), []).append(status)
-    assert set(got) == set(seqs)
-    for key, statuses in seqs.items():
-        # The policy stops at the first success or the first non-retryable status.
-        stop = next((i for i, s in enumerate(statuses) if s == 200 or not (s in (401, 429) or 500 <= s < 600)), None)
-        row = got[key]
-        if stop is not None and stop < 5:
-            assert (row.status, row.attempts) == (statuses[stop], stop + 1), key
+    assert got == sorted(rows)

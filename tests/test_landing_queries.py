@@ -18,6 +18,8 @@ LANDING_JOBS = [
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
+    if name == "load_global_activity":  # the expected rows are those of one load into a fresh table
+        spark.sql(f"DROP TABLE IF EXISTS {plans.WAREHOUSE_TABLE}")
     df = getattr(plans, name)(spark, data_dir)
     assert_same(df, data_dir, reference_sql(name))
 
@@ -35,3 +37,21 @@ def test_create_if_absent_keeps_rows(spark, scratch):
     append_rows(rows, name)
     create_table_if_absent(spark, name)
     assert spark.table(name).count() == 3
+
+
+def test_load_keeps_rows_that_are_there_and_adds_once(spark, tiny_dir):
+    table = "raw.earlier_activity"
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
+    spark.sql(f"CREATE TABLE {table} (test_1 STRING, test_2 DECIMAL(38,0)) USING parquet")
+    spark.sql(f"INSERT INTO {table} VALUES ('here before', 1)")
+    staged = spark.read.parquet(f"{tiny_dir}/global_activity.parquet").count()
+    for _ in range(2):
+        assert plans.load_global_activity(spark, tiny_dir, table).count() == staged + 1
+    assert spark.table(table).where("test_1 = 'here before'").count() == 1
+
+
+def test_stage_name_lists_all_columns_of_csv_entries(spark, small_dir):
+    plans.external_stage_table(spark, small_dir)
+    view = spark.newSession().table(plans.CSV_SNAPSHOTS_VIEW)
+    assert view.columns == spark.read.parquet(f"{small_dir}/snapshot_rows.parquet").columns
+    assert view.where("NOT endswith(entry, '.csv')").isEmpty()

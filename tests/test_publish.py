@@ -21,11 +21,10 @@ def test_published_snapshots_hold_all_rows(spark, request, which):
     assert got == dict(rows)
 
 
-def test_publishing_twice_under_one_name_fails(spark, scratch):
+def test_publishing_twice_replaces_the_first(spark, scratch):
     df = spark.createDataFrame([(1, "a")], "id long, name string")
     df.write.csv(f"{scratch}/stage-one")
-    df.write.csv(f"{scratch}/stage-two")
+    spark.createDataFrame([(1, "b")], "id long, name string").write.csv(f"{scratch}/stage-two")
     publish(spark, f"{scratch}/stage-one", f"{scratch}/landing/snap.csv")
-    with pytest.raises(FileExistsError):
-        publish(spark, f"{scratch}/stage-two", f"{scratch}/landing/snap.csv")
-    assert spark.read.csv(f"{scratch}/landing/snap.csv").count() == 1
+    publish(spark, f"{scratch}/stage-two", f"{scratch}/landing/snap.csv")
+    assert [r._c1 for r in spark.read.csv(f"{scratch}/landing/snap.csv").collect()] == ["b"]
