@@ -155,7 +155,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return late.groupBy(F.col("id").alias(id_col)).agg(F.collect_list("line").alias("lines"))
 
 
-@F.pandas_udf("text string, n_lines long, n_dropped long")
+DEDUP_RESULT = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+
+
+@F.pandas_udf(DEDUP_RESULT)
 def _without_lines(text: pd.Series, lines: pd.Series) -> pd.DataFrame:
     rows = []
     for whole, drop in zip(text, lines):
