@@ -126,7 +126,9 @@ def benchmark_matches(
     )
     places = found.groupBy("doc").agg(F.collect_list("place").alias("places"))
 
-    joined = docs.select(F.col(doc_id), words(F.col(doc_text)).alias("doc_words")).join(places, F.col(doc_id) == F.col("doc"), "left")
+    # Texts cross the shuffle, which are smaller than their words.
+    texts = docs.select(F.col(doc_id), F.col(doc_text).alias("doc_text")).join(places, F.col(doc_id) == F.col("doc"), "left")
+    joined = texts.select(doc_id, "places", words(F.col("doc_text")).alias("doc_words"))
 
     def exact(place: Column) -> Column:
         same = F.filter(
