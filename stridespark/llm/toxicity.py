@@ -65,10 +65,21 @@ class Examples:
     @classmethod
     def of(cls, lists: pd.Series) -> Examples:
         """From a list of features for each document, without those that too few hold to be telling."""
-        flat = np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int32)
-        rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
-        common = np.bincount(flat, minlength=HASHES)[flat] >= LEAST_DOCUMENTS
-        return cls(rows[common], flat[common], len(lists))
+        documents, lists = np.zeros(HASHES, np.int32), [np.asarray(x, np.int32) for x in lists]
+        for x in lists:
+            documents[x] += 1  # a document lists a feature once
+        common = documents >= LEAST_DOCUMENTS
+        kept = [x[common[x]] for x in lists]
+        rows = np.repeat(np.arange(len(kept), dtype=np.int32), [len(x) for x in kept])
+        return cls(rows, np.concatenate([*kept, np.zeros(0, np.int32)]), len(kept))
+
+    def documents(self, weights: np.ndarray | None = None) -> np.ndarray:
+        """For each feature, the documents that hold it or the sum of their weights; in parts, to save memory."""
+        total = np.zeros(HASHES)
+        for start in range(0, len(self.rows), 1_000_000):
+            part = slice(start, start + 1_000_000)
+            total += np.bincount(self.features[part], None if weights is None else weights[self.rows[part]], HASHES)
+        return total
 
     def part(self, keep: np.ndarray) -> Examples:
         """The documents where ``keep`` holds, numbered anew."""
@@ -95,8 +106,7 @@ class Linear:
 def telling_features(x: Examples, y: np.ndarray) -> np.ndarray:
     """Features whose documents are distributed differently between the two classes."""
     n, positive = len(y), y.sum()
-    both = np.bincount(x.features, minlength=HASHES).astype(float)
-    hits = np.bincount(x.features, y[x.rows], HASHES)
+    both, hits = x.documents(), x.documents(y)
     spread = both * (n - both) * positive * (n - positive)
     chi = n * (hits * n - both * positive) ** 2 / np.maximum(spread, 1)
     return np.flatnonzero((chi >= TELLING) & (both >= LEAST_DOCUMENTS))
