@@ -6,9 +6,9 @@ order keeps them. An activity's *version* in one snapshot is its row there (the
 row with the greatest ``kudos_count`` when it repeats); its *content* is every
 flat column. Contents compare null-safely (null equals null).
 
-All jobs here start from :func:`snapshot_versions`, one row per (snapshot, id),
-and then aggregate per id. Per-id groups are bounded by the number of
-snapshots; per-athlete and per-snapshot totals are pre-aggregated map-side.
+The history itself needs one aggregation per id (:func:`id_states`). Jobs that
+compare snapshots start from :func:`snapshot_versions`, one row per (snapshot,
+id); their per-id groups are bounded by the number of snapshots.
 """
 
 from __future__ import annotations
@@ -51,27 +51,41 @@ def content(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in CONTENT_COLUMNS])
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def id_states(rows: DataFrame, ordered_candidates: DataFrame) -> DataFrame:
+    """What the history needs to know of each id: ``id, latest, first_stamp, entries``.
+
+    ``latest`` is the greatest row by snapshot order, kudos and content; ``entries``
+    the snapshots that hold the id. States of separate row sets merge (see
+    ``STATE_MERGE``) into the state of all rows, in any order and however often.
+    Repeats combine before the only shuffle.
+    """
+    tagged = rows.join(broadcast_if_small(ordered_candidates.select("entry", "stamp", "seq")), on="entry")
+    latest = F.struct("seq", "entry", F.col("kudos_count").alias("kudos"), F.struct(*CONTENT_COLUMNS).alias("content"))
+    return tagged.groupBy("id").agg(
+        F.max(latest).alias("latest"), F.min("stamp").alias("first_stamp"), F.collect_set("entry").alias("entries")
+    )
+
+
+def _either(stored: F.Column, incoming: F.Column) -> F.Column:
+    none = F.array().cast("array<string>")
+    return F.array_union(F.coalesce(stored, none), F.coalesce(incoming, none))
+
+
+#: How two states of one id become one.
+STATE_MERGE = {"latest": F.greatest, "first_stamp": F.least, "entries": _either}
+
+
+def history_from_states(states: DataFrame) -> DataFrame:
     """One row per id: its latest version's values, first/last stamp, last entry, snapshot count."""
-    latest = F.max(F.struct("seq", F.col("entry"), *[F.col(c) for c in HISTORY_VALUES]))
-    return (
-        versions.groupBy("id")
-        .agg(
-            latest.alias("l"),
-            F.min("stamp").alias("first_stamp"),
-            F.count(F.lit(1)).alias("snapshots"),
-        )
-        .select(
-            "id",
-            *[
-                (parse_start_date(F.col("l.start_date")) if c == "start_date" else F.col(f"l.{c}")).alias(c)
-                for c in HISTORY_VALUES
-            ],
-            "first_stamp",
-            F.col("l.seq.stamp").alias("last_stamp"),
-            F.col("l.entry").alias("last_entry"),
-            F.col("snapshots").cast("bigint").alias("snapshots"),
-        )
+    values = {c: F.col(f"latest.content.{c}") for c in HISTORY_VALUES}
+    values["start_date"] = parse_start_date(values["start_date"])
+    return states.select(
+        "id",
+        *[value.alias(c) for c, value in values.items()],
+        "first_stamp",
+        F.col("latest.seq.stamp").alias("last_stamp"),
+        F.col("latest.entry").alias("last_entry"),
+        F.size("entries").cast("bigint").alias("snapshots"),
     )
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from stridespark.operators import history as ops
 from stridespark.operators.snapshots import candidate_snapshots, with_snapshot_order
 from stridespark.plans.inputs import Inputs, inputs
-from stridespark.session import fresh_work_path
-from stridespark.sinks.keyed import bucket_count
+from stridespark.session import work_path
+from stridespark.sinks.keyed import folder_table, upsert, write_version
 from stridespark.sources.landing import conform_snapshot
 
 HISTORY_TABLE = "activity_history"
+MERGED_TABLE = "merged_snapshots"
 
 
 def ordered_candidates(inp: Inputs) -> DataFrame:
@@ -28,37 +29,33 @@ def versions_of(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     return ops.snapshot_versions(conform_snapshot(inp.snapshot_rows), cands), cands
 
 
-def history_of(inp: Inputs) -> DataFrame:
-    versions, _ = versions_of(inp)
-    return ops.latest_versions(versions)
+def states_of(inp: Inputs) -> DataFrame:
+    return ops.id_states(conform_snapshot(inp.snapshot_rows), ordered_candidates(inp))
 
 
-def save_history(spark: SparkSession, history: DataFrame, name: str = HISTORY_TABLE) -> DataFrame:
-    """Write the history as a Parquet table bucketed and sorted by id, and register it."""
-    path = fresh_work_path(spark, "history", name)
-    buckets = bucket_count(spark)
-    (
-        history.repartition(buckets, "id")
-        .write.mode("overwrite")
-        .bucketBy(buckets, "id")
-        .sortBy("id")
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    return spark.table(name)
+def history_of(inp: Inputs) -> DataFrame:
+    return ops.history_from_states(states_of(inp))
 
 
 def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per activity ever seen in a candidate snapshot, holding its latest version."""
-    inp = inputs(spark, data_dir)
-    if spark.catalog.tableExists(HISTORY_TABLE) and spark.catalog.getTable(HISTORY_TABLE).tableType == "EXTERNAL":
-        spark.sql(f"DROP TABLE {HISTORY_TABLE}")
-    return save_history(spark, history_of(inp))
+    """One row per activity ever seen in a candidate snapshot, holding its latest version.
+
+    Written as table ``activity_history``, bucketed by id; the former version stays until
+    the new one is complete.
+    """
+    history = history_of(inputs(spark, data_dir))
+    return write_version(spark, HISTORY_TABLE, history, "id", work_path(spark, "history", HISTORY_TABLE))
 
 
 def snapshot_merge_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per candidate, merged in snapshot order: ids inserted, updated, unchanged and stored."""
+    """Per candidate, merged in snapshot order: ids inserted, updated, unchanged and stored.
+
+    The merged ids are kept in a table of their own for each data folder, which a
+    further run finds again; snapshots merged before leave it unchanged.
+    """
     inp = inputs(spark, data_dir)
+    name = folder_table(MERGED_TABLE, data_dir)
+    upsert(spark, name, states_of(inp), "id", work_path(spark, "merged", name), combine=ops.STATE_MERGE)
     versions, cands = versions_of(inp)
     return ops.merge_log(versions, cands)
 

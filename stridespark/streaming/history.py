@@ -1,34 +1,22 @@
 """Continuous activity history from a stream of snapshot rows.
 
-Each micro-batch (rows in any order, of any snapshots):
-
-1. keeps rows of candidate snapshots (the listing is a small static lookup);
-2. folds them into the per-snapshot version table, partitioned by entry -
-   only the snapshots the batch touches are rewritten (dynamic partition
-   overwrite), and a version is the max over old and new rows, so replays
-   and split deliveries give the same result;
-3. recomputes the history rows of the ids the batch touched from the version
-   table and upserts them into the id-keyed history table.
-
-Every step is idempotent, so a batch replayed after a failure changes
-nothing, and a back-filled old snapshot cannot override a newer version
-because the history is always derived in snapshot order.
+Each micro-batch (rows in any order, of any snapshots) is reduced to one state per
+id: its latest version, first stamp and the snapshots that hold it. States are
+merged into an id-keyed table beside the stream's checkpoint. The merge gives the
+same result in any order and however often, so a batch replayed after a failure
+changes nothing, and a back-filled old snapshot can't override a newer version.
+A new process goes on with the table it finds there.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stridespark.operators.history import CONTENT_COLUMNS, latest_versions, snapshot_versions
-from stridespark.operators.joins import broadcast_if_small
+from stridespark.operators.history import STATE_MERGE, history_from_states, id_states
 from stridespark.schemas import SNAPSHOT_ROW
-from stridespark.sinks.files import path_exists
-from stridespark.sinks.keyed import upsert
-
-VERSION_COLUMNS = ["entry", "stamp", "seq", "id", *CONTENT_COLUMNS]
+from stridespark.sinks.keyed import open_table, upsert
 
 
 def rows_stream_from_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,42 +28,8 @@ def rows_stream_from_folder(spark: SparkSession, folder: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def fold_versions(spark: SparkSession, batch_versions: DataFrame, versions_path: str) -> DataFrame:
-    """Merge a batch's (entry, id) versions into the version table; returns the touched ids."""
-    touched_entries = batch_versions.select("entry").distinct()
-    merged = batch_versions
-    if path_exists(spark, versions_path):
-        stored = spark.read.parquet(versions_path).join(broadcast_if_small(touched_entries), "entry", "left_semi")
-        merged = stored.select(*VERSION_COLUMNS).unionByName(batch_versions.select(*VERSION_COLUMNS))
-    best = F.max(F.struct(F.col("kudos_count").alias("k"), F.struct(*CONTENT_COLUMNS).alias("c")))
-    folded = merged.groupBy("entry", "stamp", "seq", "id").agg(best.alias("v")).select(
-        "entry", "stamp", "seq", "id", *[F.col(f"v.c.{c}").alias(c) for c in CONTENT_COLUMNS]
-    )
-    (
-        folded.hint("rebalance", "entry")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("entry")
-        .parquet(versions_path)
-    )
-    return batch_versions.select("id").distinct()
-
-
-def history_batch(
-    spark: SparkSession, batch: DataFrame, ordered_candidates: DataFrame, versions_path: str, table: str
-) -> None:
-    """Fold one micro-batch into the version table and refresh the history rows it touches.
-
-    The batch's versions are persisted for the few actions of this batch and
-    released at its end; a lost block is recomputed from the batch's source.
-    """
-    batch_versions = snapshot_versions(batch, ordered_candidates).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = fold_versions(spark, batch_versions, versions_path)
-        versions = spark.read.parquet(versions_path).join(touched, "id", "left_semi")
-        upsert(spark, table, latest_versions(versions), key="id", replace=True)
-    finally:
-        batch_versions.unpersist()
+def _states_path(checkpoint: str) -> str:
+    return checkpoint.rstrip("/") + "/states"
 
 
 def run_history_stream(
@@ -86,13 +40,11 @@ def run_history_stream(
     table: str,
     available_now: bool = True,
 ):
-    """Start (and, with ``available_now``, drain) the history upsert stream."""
-    versions_path = checkpoint.rstrip("/") + "/versions"
-
+    """Start (and, with ``available_now``, drain) the history stream; ``table`` names its id states."""
     ordered = ordered_candidates.persist(StorageLevel.MEMORY_AND_DISK)
 
     def on_batch(batch: DataFrame, _epoch: int) -> None:
-        history_batch(spark, batch, ordered, versions_path, table)
+        upsert(spark, table, id_states(batch, ordered), "id", _states_path(checkpoint), combine=STATE_MERGE)
 
     writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint.rstrip("/") + "/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -101,3 +53,11 @@ def run_history_stream(
         query.awaitTermination()
         ordered.unpersist()
     return query
+
+
+def read_history(spark: SparkSession, checkpoint: str, table: str) -> DataFrame:
+    """The history as of the last finished batch of the stream with this checkpoint."""
+    states = open_table(spark, table, _states_path(checkpoint), "id")
+    if states is None:
+        raise ValueError(f"no batch has finished yet under {checkpoint}")
+    return history_from_states(states)

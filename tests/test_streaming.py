@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from stridespark.operators.curate import curate
-from stridespark.operators.history import latest_versions, snapshot_versions
+from stridespark.operators.history import history_from_states, id_states
 from stridespark.operators.snapshots import candidate_snapshots, with_snapshot_order
 from stridespark.schemas import MANIFEST, SNAPSHOT_ROW
 from stridespark.sources.landing import conform_snapshot
@@ -82,8 +82,8 @@ def test_history_stream_equals_batch_history(spark, scratch):
     for _ in range(2):
         history.run_history_stream(spark, history.rows_stream_from_folder(spark, f"{base}/rows/*", 2), cands, f"{base}/ck", table)
     cols = ["id", "name", "kudos_count", "last_stamp", "snapshots"]
-    got = sorted(tuple(map(repr, r)) for r in spark.table(table).select(*cols).collect())
-    batch = latest_versions(snapshot_versions(rows, cands))
+    got = sorted(tuple(map(repr, r)) for r in history.read_history(spark, f"{base}/ck", table).select(*cols).collect())
+    batch = history_from_states(id_states(rows, cands))
     want = sorted(tuple(map(repr, r)) for r in batch.select(*cols).collect())
     assert got == want
     assert tuple(map(repr, (1, "", 5, "20240303060000", 2))) in got
