@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -112,6 +113,10 @@ def telling_features(x: Examples, y: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chi >= TELLING) & (both >= LEAST_DOCUMENTS))
 
 
+def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, starts) if len(starts) else np.zeros(0)
+
+
 def fit_linear(x: Examples, earlier: np.ndarray, y: np.ndarray, steps: int = 150, rate: float = 0.08, decay: float = 1e-4) -> Linear:
     """Fit by Adam on all examples at once, over the telling features only."""
     telling = telling_features(x, y)
@@ -119,14 +124,19 @@ def fit_linear(x: Examples, earlier: np.ndarray, y: np.ndarray, steps: int = 150
     column[telling] = np.arange(len(telling))
     columns = column[x.features]
     rows, columns = x.rows[columns >= 0], columns[columns >= 0]
+    # Sums over runs: entries lie sorted by document, and once more by feature.
+    documents, row_starts = np.unique(rows, return_index=True)
+    by_column = np.argsort(columns, kind="stable")
+    rows_by_column, column_starts = rows[by_column], np.flatnonzero(np.diff(columns[by_column], prepend=-1))
     k, m = len(telling), earlier.shape[1]
     w, mean, square = (np.zeros(k + m + 1) for _ in range(3))
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3) if len(y) else 0.5
     w[-1] = np.log(share / (1 - share))
     for step in range(1, steps + 1 if len(y) else 1):
-        z = np.bincount(rows, w[columns], x.count) + earlier @ w[k : k + m] + w[-1]
+        z = earlier @ w[k : k + m] + w[-1]
+        z[documents] += _run_sums(w[columns], row_starts)
         error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / len(y)
-        slope = np.concatenate([np.bincount(columns, error[rows], k), earlier.T @ error, [error.sum()]])
+        slope = np.concatenate([_run_sums(error[rows_by_column], column_starts), earlier.T @ error, [error.sum()]])
         slope[:-1] += decay * w[:-1]
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
@@ -173,21 +183,22 @@ class ToxicityChain:
     def scorer(self, spark: SparkSession) -> Callable[[Column], Column]:
         """A function from a text column to a struct of category probabilities. Null counts as empty."""
         used = np.flatnonzero(np.any([m.weights != 0 for m in self.models], axis=0))
-        table = dict(zip(used.tolist(), np.stack([m.weights[used] for m in self.models], axis=1)))
+        numbers = {feature: number for number, feature in enumerate(used.tolist())}
+        weights = np.stack([m.weights[used] for m in self.models], axis=1)
         rest = [(m.earlier, m.bias) for m in self.models]
-        shared = spark.sparkContext.broadcast((table, rest))
+        shared = spark.sparkContext.broadcast((numbers, weights, rest))
         categories = self.categories
 
         @F.pandas_udf(", ".join(f"`{c}` double" for c in categories))
         def score(column: pd.Series) -> pd.DataFrame:
-            table, rest = shared.value
+            numbers, weights, rest = shared.value
             if "telling" not in caches:
-                caches["telling"] = WorkerCache(lambda token: tuple(f for f in word_features(token) if f in table))
+                caches["telling"] = WorkerCache(lambda token: tuple(numbers[f] for f in word_features(token) if f in numbers))
             telling = caches["telling"].__getitem__
             sums = np.zeros((len(column), len(categories)))
             for i, text in enumerate(column):
-                for feature in {f for found in map(telling, set((text or "").split())) for f in found}:
-                    sums[i] += table[feature]
+                found = np.fromiter(chain.from_iterable(map(telling, set((text or "").split()))), np.int64)
+                sums[i] = weights[np.unique(found)].sum(axis=0)
             found = np.zeros((len(column), 0))
             for k, (earlier, bias) in enumerate(rest):
                 found = np.column_stack([found, Linear(np.zeros(0), earlier, bias).probability(sums[:, k], found)])
