@@ -129,36 +129,48 @@ def merge_log(versions: DataFrame, ordered_candidates: DataFrame) -> DataFrame:
     )
 
 
-def previous_candidates(ordered_candidates: DataFrame) -> DataFrame:
-    """``entry, previous_entry`` for each candidate: the one just before it in snapshot order.
+def snapshot_neighbours(ordered_candidates: DataFrame) -> DataFrame:
+    """``entry, place, previous_entry, next_entry`` of each candidate in snapshot order.
 
     The window runs over the listing (one row per snapshot file), not over rows.
     """
+    order = Window.orderBy("seq")
     return ordered_candidates.select(
-        "entry", F.lag("entry").over(Window.orderBy("seq")).alias("previous_entry")
+        "entry",
+        F.row_number().over(order).alias("place"),
+        F.lag("entry").over(order).alias("previous_entry"),
+        F.lead("entry").over(order).alias("next_entry"),
     )
 
 
 def snapshot_changes(versions: DataFrame, ordered_candidates: DataFrame) -> DataFrame:
-    """Activities added, removed or changed between each candidate and the one before it."""
-    pairs = broadcast_if_small(previous_candidates(ordered_candidates).where(F.col("previous_entry").isNotNull()))
-    cur = versions.select("entry", "id", content().alias("cur"))
-    # Tag each version with the snapshot that follows its own, to meet it there.
-    prev = versions.join(pairs.withColumnRenamed("entry", "next_entry"), F.col("entry") == F.col("previous_entry")).select(
-        F.col("next_entry").alias("entry"), "id", content().alias("prev")
-    )
-    cur = cur.join(pairs.select("entry"), on="entry", how="left_semi")
-    both = cur.join(prev, on=["entry", "id"], how="full_outer")
-    change = (
-        F.when(F.col("prev").isNull(), "added")
-        .when(F.col("cur").isNull(), "removed")
-        .when(~F.col("prev").eqNullSafe(F.col("cur")), "changed")
+    """Activities added, removed or changed between each candidate and the one before it.
+
+    Each version is compared with the same id's versions before and after it: a gap
+    before it means that the id was added there, a gap behind it that the next
+    snapshot lacks it.
+    """
+    placed = versions.join(broadcast_if_small(snapshot_neighbours(ordered_candidates)), on="entry")
+    by_id = Window.partitionBy("id").orderBy("place")
+    compared = placed.withColumn("cur", content()).select(
+        "entry",
+        "previous_entry",
+        "next_entry",
+        "id",
+        F.coalesce(F.lag("place").over(by_id) == F.col("place") - 1, F.lit(False)).alias("in_previous"),
+        F.coalesce(F.lead("place").over(by_id) == F.col("place") + 1, F.lit(False)).alias("in_next"),
+        F.lag("cur").over(by_id).eqNullSafe(F.col("cur")).alias("same"),
+    )
+    arrival = F.when(~F.col("in_previous"), "added").when(~F.col("same"), "changed")
+    departure = F.when(~F.col("in_next"), "removed")
+    changes = F.array(
+        F.struct("entry", "previous_entry", arrival.alias("change")),
+        F.struct(F.col("next_entry").alias("entry"), F.col("entry").alias("previous_entry"), departure.alias("change")),
     )
     return (
-        both.select("entry", "id", change.alias("change"))
-        .where(F.col("change").isNotNull())
-        .join(pairs, on="entry")
-        .select("entry", "previous_entry", "id", "change")
+        compared.select("id", F.explode(changes).alias("c"))
+        .where("c.entry is not null and c.previous_entry is not null and c.change is not null")
+        .select("c.entry", "c.previous_entry", "id", "c.change")
     )
 
 

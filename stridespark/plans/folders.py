@@ -50,16 +50,16 @@ def curate_pipeline(spark: SparkSession, root: str, out: str) -> DataFrame:
 def landing_csv_table(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Register every ``*.csv`` file under ``root`` (any depth) as catalog table ``name``.
 
-    Columns are read as text by their place, so all snapshots must share one
-    column order; ``read_snapshot_csv`` binds by name instead. The ``entry`` column names the snapshot
-    each row came from.
+    Columns are read as text by their place. A file whose header names other columns,
+    or the same ones in another order, fails the read instead of mixing them up. The
+    ``entry`` column names the snapshot each row came from.
     """
     external_table(
         spark,
         name,
         root,
         "csv",
-        {**{k: v for k, v in CSV_EXACT_READ.items() if k != "mode"}, "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"},
+        {**{k: v for k, v in CSV_EXACT_READ.items() if k != "mode"}, "enforceSchema": "false", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"},
     )
     root = root.rstrip("/")
     relative = F.substring_index(F.regexp_extract(F.input_file_name(), r"^(?:file:)?(.*)$", 1), root + "/", -1)

@@ -117,3 +117,12 @@ def test_single_part_output_passes_the_strict_check(spark, scratch):
     assert_outputs_ok(checks, ["transformed_activity_data_final"])
     with pytest.raises(ValueError):
         assert_outputs_ok(checks, ["transformed_activity_data_parts"])
+
+
+def test_csv_table_refuses_another_column_order(spark, landing):
+    for name, text in (("a.csv", "name,distance\nrun,5\n"), ("b.csv", "distance,name\n7,ride\n")):
+        with open(os.path.join(landing, name), "w") as file:
+            file.write(text)
+    table = landing_csv_table(spark, "landing_order_" + uuid.uuid4().hex[:8], landing)
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        table.select("name", "distance").collect()

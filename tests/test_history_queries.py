@@ -2,7 +2,9 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from stridespark.operators.history import CONTENT_COLUMNS, snapshot_changes
 from stridespark.plans import history as plans
 from stridespark.plans.reference_sql import reference_sql
 from tests.compare import assert_same, duck
@@ -64,3 +66,19 @@ def test_pace_quantiles_rank_bounds(spark, request, which):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9
+
+
+def test_changes_between_neighbouring_snapshots(spark):
+    """Made-up snapshots a to d, of which c is empty: content goes back and forth, ids leave and return."""
+    cands = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 4)], "entry string, seq int")
+    seen = [("a", 1, "x"), ("b", 1, "y"), ("d", 1, "x"), ("a", 2, None), ("b", 2, None), ("b", 3, "z")]
+    versions = spark.createDataFrame(seen, "entry string, id long, name string")
+    for column in CONTENT_COLUMNS:
+        if column != "name":
+            versions = versions.withColumn(column, F.lit(None).cast("string"))
+    got = {tuple(r) for r in snapshot_changes(versions, cands).collect()}
+    assert got == {
+        ("b", "a", 1, "changed"), ("b", "a", 3, "added"),
+        ("c", "b", 1, "removed"), ("c", "b", 2, "removed"), ("c", "b", 3, "removed"),
+        ("d", "c", 1, "added"),
+    }
