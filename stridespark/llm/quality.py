@@ -46,7 +46,7 @@ def structure(text: str, tokens: list[str], distinct: int, recorded: float) -> l
     shares = np.bincount(_CLASSES, counts, 9) / max(1, len(data))
     n = max(1, len(tokens))
     repeats = sum(map(eq, tokens, tokens[1:])) / n
-    marked = sum(not t[-1].isalnum() for t in tokens[:: max(1, n // 1000)]) / min(n, 1000)
+    marked = sum(not t[-1].isalnum() for t in tokens) / n
     return [*shares, np.log1p(n), len(data) / n, distinct / n, repeats, marked, np.log1p(recorded)]
 
 

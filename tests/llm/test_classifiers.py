@@ -22,6 +22,13 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert len(rows) > 500 and (rows.predicted == rows.quality).mean() > 0.97
 
 
+@pytest.mark.parametrize("n", [0, 10, 1_001, 1_999, 2_000, 5_000])
+def test_share_of_marked_words_counts_every_word(n):
+    tokens = ["end." if i % 4 == 1 else "word" for i in range(n)]
+    *_, marked, _ = quality.structure(" ".join(tokens), tokens, len(set(tokens)), 0)
+    assert marked == pytest.approx(tokens.count("end.") / max(1, n))
+
+
 def test_pairwise_sum_equals_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
     size = quality.WORD_HASHES + quality.STATISTICS
