@@ -40,9 +40,9 @@ def python_literal_as_json(texts: pd.Series) -> pd.Series:
     return texts.map(_literal_to_json)
 
 
-# Printout files decoded per task: each holds a whole run (up to a few MB of
-# text) and literal evaluation is CPU-bound, so the stage is sized by file count.
-FILES_PER_TASK = 2
+# Printout text decoded per task: literal evaluation is CPU-bound, so tasks are
+# far smaller than those of a plain scan.
+BYTES_PER_TASK = 4 << 20
 
 
 def read_repr_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -50,10 +50,10 @@ def read_repr_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
     ``entry`` is the first path segment under ``root``. Every file is read
     whole (never a prefix). The decode stage gets one task per
-    ``FILES_PER_TASK`` files, sized from the listing, which reads no content.
+    ``BYTES_PER_TASK`` of text, sized from the listing, which reads no content.
     """
-    n_files = file_manifest(spark, root).count()
-    tasks = max(spark.sparkContext.defaultParallelism, -(-n_files // FILES_PER_TASK))
+    size = file_manifest(spark, root).agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
     root = root.rstrip("/")
     texts = (
         spark.read.option("wholetext", "true")
@@ -61,7 +61,7 @@ def read_repr_snapshots(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
         .select(F.input_file_name().alias("path"), F.col("value").alias("text"))
     )
-    relative = F.substring_index(F.regexp_extract("path", r"^(?:file:)?(.*)$", 1), root + "/", -1)
+    relative = F.substring_index("path", root.split("://")[-1].removeprefix("file:") + "/", -1)
     return texts.select(F.split(relative, "/").getItem(0).alias("entry"), "text").repartition(tasks)
 
 
