@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stridespark.operators import snapshots as ops
 from stridespark.plans.inputs import inputs
 from stridespark.session import fresh_work_path
-from stridespark.sinks.catalog import append_rows, create_table_if_absent, external_table
+from stridespark.sinks.catalog import append_new_rows, create_table_if_absent, external_table
 
 LANDING_TABLE = "landing_snapshot_rows"
 LANDING_FILES_TABLE = "landing_snapshot_files"
@@ -67,13 +65,10 @@ def external_stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_global_activity(spark: SparkSession, data_dir: str, table: str = WAREHOUSE_TABLE) -> DataFrame:
     """Create the warehouse placeholder table if absent and append the staged rows.
 
-    An existing table keeps its rows. The table remembers the folders it was loaded
-    from, so a load that is run again adds nothing.
+    An existing table keeps its rows. The table remembers the rows it was loaded with,
+    so a load that is run again adds only what the staged files gained since.
     """
     inp = inputs(spark, data_dir)
     create_table_if_absent(spark, table, location=fresh_work_path(spark, "warehouse", "global_activity"))
-    source = f"loaded.{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
-    if source not in {row.key for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}:
-        append_rows(inp.global_activity, table)
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{source}' = 'true')")
+    append_new_rows(inp.global_activity, table, fresh_work_path(spark, "warehouse", "global_activity_loads"))
     return spark.table(table)

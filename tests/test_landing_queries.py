@@ -1,3 +1,6 @@
+import os
+
+import pandas as pd
 import pytest
 
 from stridespark.plans import landing as plans
@@ -50,6 +53,25 @@ def test_load_keeps_rows_that_are_there_and_adds_once(spark, tiny_dir):
     assert spark.table(table).where("test_1 = 'here before'").count() == 1
 
 
+def test_load_adds_what_the_staged_files_gained(spark, scratch):
+    table, data_dir = "raw.growing_activity", f"{scratch}/growing"
+    file = f"{data_dir}/global_activity.parquet/first.parquet"
+    os.makedirs(os.path.dirname(file))
+
+    def stage(path, *names):
+        pd.DataFrame({"test_1": names, "test_2": range(len(names))}).to_parquet(path)
+
+    def load():
+        return sorted(r.test_1 for r in plans.load_global_activity(spark, data_dir, table).collect())
+
+    stage(file, "a", "b")
+    assert load() == ["a", "b"]
+    stage(file.replace("first", "second"), "a", "c")
+    assert load() == load() == ["a", "a", "b", "c"]
+    stage(file, "a", "b", "d")
+    assert load() == load() == ["a", "a", "b", "c", "d"]
+
+
 def test_stage_name_lists_all_columns_of_csv_entries(spark, small_dir):
     plans.external_stage_table(spark, small_dir)
     view = spark.newSession().table(plans.CSV_SNAPSHOTS_VIEW)
