@@ -59,3 +59,5 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, small_dir):
     assert before * 0.75 < docs.count() < before
     last = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert last.count() == docs.count() and last.where("ids IS NULL").isEmpty()
+    decoded = last.join(docs, "doc_id")
+    assert decoded.count() == docs.count() and decoded.where("NOT decoded <=> text").isEmpty()
