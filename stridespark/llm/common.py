@@ -7,11 +7,13 @@ import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stridespark.session import checkpoint_dir
 from stridespark.sources.tables import read_table
 
-__all__ = ["WorkerCache", "read_table", "stored", "texts", "tokenizer_file"]
+__all__ = ["WorkerCache", "numbered", "read_table", "stored", "texts", "tokenizer_file"]
 
 
 def texts(column, rows: int = 256) -> Iterator[str]:
@@ -32,6 +34,27 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``place``, a row's number from 0 within its group in the given order, and ``total``, the group's rows.
+
+    Groups must not be null. Rows are dealt out by ranges of group and order, so
+    even a group with most of the rows spreads over all tasks; each range counts
+    its rows, and the counts before it make up the offset. Rows that are equal in
+    group and order are numbered in any order.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = stored(rows.repartitionByRange(ranges, group, *order).withColumn("range", F.spark_partition_id()))
+    counts = dealt.groupBy(group, "range").count()
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        group, "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"), F.sum("count").over(whole).alias("total")
+    )
+    place = F.row_number().over(Window.partitionBy(group, "range").orderBy(*order))
+    own = dealt.withColumn("place", place.cast("long"))
+    return own.join(offsets, [group, "range"]).withColumn("place", F.col("offset") + F.col("place") - 1).drop("range", "offset")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
