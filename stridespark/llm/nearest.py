@@ -28,7 +28,7 @@ AXES, BITS = 6, 10
 SAMPLE_QUERIES, SAMPLE_VECTORS = 200, 4_096
 RECALL = 0.97
 #: Positions that a window takes in on either side at least, and positions that are compared at a time.
-LEAST_WINDOW, BLOCK = 1_000, 4_096
+LEAST_WINDOW, BLOCK = 1_000, 16_384
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -94,6 +94,10 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def stacked(column: pd.Series) -> np.ndarray:
+    return np.stack(column).astype(np.float64)
+
+
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Inner products of rows that stand side by side, summed in the same order wherever they are met."""
     return np.einsum("ij,ij->i", a, b)
@@ -101,7 +105,7 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def best(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     """``(query, code, score, first)``: for each query the ``k`` vectors of greatest product, ties to the smaller first id."""
-    a, b = np.stack(queries.vector), np.stack(vectors.vector)
+    a, b = stacked(queries.vector), stacked(vectors.vector)
     order = np.argsort(vectors["first"].to_numpy(), kind="stable")
     b, codes, first = b[order], vectors.code.to_numpy()[order], vectors["first"].to_numpy()[order]
     found = []
@@ -138,9 +142,8 @@ def nearest(
     vectors are compared once, so copies cost no more than their rows. With fewer than
     ``least_window`` vectors the result is exact.
     """
-    row = F.col(vector_col).cast("array<double>")
     code = F.concat(F.hex(F.xxhash64("vector")), F.lit("-"), F.hex(F.xxhash64("vector", F.lit(1))))
-    rows = vectors.select(F.col(id_col).alias("id"), row.alias("vector"), is_query.alias("asks")).where(usable(F.col("vector")))
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks")).where(usable(F.col("vector")))
     lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     id_type = vectors.schema[id_col].dataType.simpleString()
     if lengths is None:
@@ -151,7 +154,7 @@ def nearest(
     curves = _fit(distinct, orderings)
     placed = stored(numbered(_keyed(distinct, curves), "ordering", ["key", "query", "code"]))
     window = _window(distinct, placed, k, recall, least_window)
-    found = _search(placed, window, k + 1)
+    found = _search(placed, distinct, window, k + 1)
 
     # Of equal vectors the smallest ids count; one more than asked for, as one may be the query.
     by_id = Window.partitionBy("code").orderBy("id")
@@ -168,19 +171,19 @@ def nearest(
 
 
 def _fit(distinct: DataFrame, orderings: int) -> Curves:
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     longest = float(distinct.agg(F.max(F.sqrt(squares))).first()[0])
     sample = distinct.select("vector").orderBy("code").limit(SAMPLE_VECTORS).toPandas()
-    return Curves(np.stack(sample.vector), longest, orderings)
+    return Curves(stacked(sample.vector), longest, orderings)
 
 
 def _keyed(distinct: DataFrame, curves: Curves) -> DataFrame:
-    """A row for each ordering and vector, and another for each vector that is a query."""
+    """``(code, query, ordering, key)`` of each vector, and once more of each vector that is a query."""
     shared = distinct.sparkSession.sparkContext.broadcast(curves)
 
     @F.pandas_udf("array<long>")
     def keys(column: pd.Series, query: pd.Series) -> pd.Series:
-        vectors, query = np.stack(column), query.to_numpy(bool)
+        vectors, query = stacked(column), query.to_numpy(bool)
         found = np.empty((len(vectors), len(shared.value.axes)), np.int64)
         for side in (False, True):
             if (query == side).any():
@@ -188,8 +191,8 @@ def _keyed(distinct: DataFrame, curves: Curves) -> DataFrame:
         return pd.Series(list(found))
 
     sides = F.when(F.col("asks"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    points = distinct.select("code", "vector", "first", F.explode(sides).alias("query"))
-    return points.withColumn("keys", keys("vector", "query")).select("*", F.posexplode("keys").alias("ordering", "key")).drop("keys")
+    points = distinct.select("code", "vector", F.explode(sides).alias("query")).select("code", "query", keys("vector", "query").alias("keys"))
+    return points.select("code", "query", F.posexplode("keys").alias("ordering", "key"))
 
 
 def _window(distinct: DataFrame, placed: DataFrame, k: int, recall: float, least: int) -> int:
@@ -212,7 +215,7 @@ def _window(distinct: DataFrame, placed: DataFrame, k: int, recall: float, least
     return max(least, int(gaps.agg(F.percentile("gap", F.lit(recall))).first()[0]) + 1)
 
 
-def _search(placed: DataFrame, window: int, k: int) -> DataFrame:
+def _search(placed: DataFrame, distinct: DataFrame, window: int, k: int) -> DataFrame:
     """``(query, code, score, first)``: the ``k`` best of every block of positions that a query's window touches."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -224,8 +227,8 @@ def _search(placed: DataFrame, window: int, k: int) -> DataFrame:
     block, last = F.floor(F.col("place") / BLOCK), F.floor((F.col("total") - 1) / BLOCK)
     touched = F.sequence(F.greatest(F.lit(0), F.floor((F.col("place") - window) / BLOCK)), F.least(last, F.floor((F.col("place") + window) / BLOCK)))
     blocks = F.explode(F.when(F.col("query"), touched).otherwise(F.array(block))).alias("block")
-    rows = placed.select("ordering", blocks, "query", "code", "vector", "first")
-    schema = f"query string, code string, score double, first {placed.schema['first'].dataType.simpleString()}"
+    rows = placed.join(distinct.select("code", "vector", "first"), "code").select("ordering", blocks, "query", "code", "vector", "first")
+    schema = f"query string, code string, score double, first {distinct.schema['first'].dataType.simpleString()}"
     return rows.groupBy("ordering", "block").applyInPandas(compare, schema)
 
 
