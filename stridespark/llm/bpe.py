@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stridespark.llm.common import WorkerCache, read_table, texts, tokenizer_file
+from stridespark.llm.common import WorkerCache, read_table, send_few_texts, texts, tokenizer_file
 from stridespark.llm.pretokens import PATTERN, has_unsettled_character, split_pretokens
 
 BLOCK_CHARS = 24_000_000
@@ -48,16 +48,21 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_chars: int = BLOCK_CHARS,
+    decoded: bool = False,
 ) -> DataFrame:
     """Token ids of every text: ``(<id_col>, ids array<int>)``, one row for each input row.
 
+    With ``decoded``, a further column ``decoded`` holds the bytes that the ids stand for.
+
     Null text is encoded as empty text. Repeated rows and repeated ids keep a row
     each; other columns are ignored. A text longer than ``block_chars`` forms a
     block of its own. ``docs`` must come from a stored table, so that a task run
     again after a lost executor meets the same rows in the same order.
     """
     spark = docs.sparkSession
+    send_few_texts(spark)
     shared = spark.sparkContext.broadcast(pickle.dumps(ranks))
+    token_bytes = spark.sparkContext.broadcast(_TokenBytes(token_table(ranks))) if decoded else None
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_field = docs.schema[id_col]
     # A row holds either the words of one bucket (words = true) or the streams of some documents.
@@ -71,6 +76,8 @@ def encode(
         ]
     )
     encoded_schema = T.StructType([T.StructField(id_col, id_field.dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    if decoded:
+        encoded_schema.add("decoded", T.BinaryType())
 
     def take_apart(batches):
         block = _Block(buckets)
@@ -107,7 +114,8 @@ def encode(
                 ids, places = lookup.take(words)
                 offsets = places[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(3).slice(row, 1).flatten(), lists], [id_col, "ids"])
+                columns = [batch.column(3).slice(row, 1).flatten(), lists]
+                yield pa.RecordBatch.from_arrays(columns + ([token_bytes.value.of(ids, offsets)] if decoded else []), encoded_schema.names)
 
     parts = docs.select(id_col, text_col).mapInArrow(take_apart, schema)
     encoded = parts.repartition(buckets, "bucket").mapInArrow(encode_words, schema)
@@ -115,12 +123,17 @@ def encode(
     return blocks.mapInArrow(put_together, encoded_schema)
 
 
-def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A function from a column of token ids to the bytes they stand for; null ids give null."""
+def token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token id."""
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         table[rank] = token
-    shared = spark.sparkContext.broadcast(table)
+    return table
+
+
+def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A function from a column of token ids to the bytes they stand for; null ids give null."""
+    shared = spark.sparkContext.broadcast(token_table(ranks))
 
     @F.pandas_udf("binary")
     def decode(column: pd.Series) -> pd.Series:
@@ -195,10 +208,30 @@ class _WordIds:
 
     def take(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words one after another, and where each word's begin, plus the end."""
-        lengths = self.lengths[words]
-        places = np.concatenate([[0], np.cumsum(lengths)])
-        shift = np.repeat(self.starts[words] - places[:-1], lengths)
-        return self.ids[shift + np.arange(len(shift))], places
+        return _gather(self.ids, self.starts, self.lengths, words)
+
+
+class _TokenBytes:
+    """The bytes of all tokens, one after another."""
+
+    def __init__(self, table: list[bytes]):
+        self.bytes = np.frombuffer(b"".join(table), np.uint8)
+        self.lengths = np.fromiter(map(len, table), np.int64, len(table))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def of(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The bytes of documents whose token ids lie between ``offsets``."""
+        found, places = _gather(self.bytes, self.starts, self.lengths, ids)
+        ends = places[offsets].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(found)])
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``values`` one after another, and where each begins, plus the end."""
+    lengths = lengths[which]
+    places = np.concatenate([[0], np.cumsum(lengths)])
+    shift = np.repeat(starts[which] - places[:-1], lengths)
+    return values[shift + np.arange(len(shift))], places
 
 
 def _zip(data: bytes) -> bytes:
@@ -242,11 +275,10 @@ def _encoding(ranks: bytes):
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = encode(read_table(spark, data_dir, "documents"), ranks)
-    decode = decoder(spark, ranks)
+    encoded = encode(read_table(spark, data_dir, "documents"), ranks, decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

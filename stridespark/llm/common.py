@@ -6,14 +6,14 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stridespark.session import checkpoint_dir
 from stridespark.sources.tables import read_table
 
-__all__ = ["WorkerCache", "numbered", "read_table", "stored", "texts", "tokenizer_file"]
+__all__ = ["WorkerCache", "numbered", "read_table", "send_few_texts", "stored", "texts", "tokenizer_file"]
 
 
 def texts(column, rows: int = 256) -> Iterator[str]:
@@ -23,6 +23,17 @@ def texts(column, rows: int = 256) -> Iterator[str]:
             yield value or ""
 
 
+def send_few_texts(spark: SparkSession, rows: int = 1_000) -> None:
+    """Have the session hand Python workers at most ``rows`` rows at a time.
+
+    Texts can be long: with Spark's default of 10,000 rows, a batch and its copies
+    take hundreds of megabytes of an executor.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridespark.llm.common import WorkerCache, read_table
+from stridespark.llm.common import WorkerCache, read_table, send_few_texts
 
 #: Common English words of abuse, which tell the kind of a text that is labelled toxic.
 INSULTS = ("clown", "coward", "creep", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "scum")
@@ -165,9 +165,10 @@ class ToxicityChain:
             of = WorkerCache(word_features, 200_000).__getitem__
             return pd.Series([text_features(text or "", of) for text in column])
 
-        rows = labelled.select(features(text_col).alias("features"), *categories).toPandas()
-        x = Examples.of(rows.pop("features"))
-        fold = np.arange(len(rows)) % folds
+        # Copies of a text share a fold, so no model is asked about a text that it has learnt.
+        fold_of = F.pmod(F.xxhash64(text_col), F.lit(folds)).alias("fold")
+        rows = labelled.select(features(text_col).alias("features"), fold_of, *categories).toPandas()
+        x, fold = Examples.of(rows.pop("features")), rows.pop("fold").to_numpy()
         models, earlier = [], np.zeros((len(rows), 0))
         for category in categories:
             y = rows[category].to_numpy(float)
@@ -182,6 +183,7 @@ class ToxicityChain:
 
     def scorer(self, spark: SparkSession) -> Callable[[Column], Column]:
         """A function from a text column to a struct of category probabilities. Null counts as empty."""
+        send_few_texts(spark)
         used = np.flatnonzero(np.any([m.weights != 0 for m in self.models], axis=0))
         numbers = {feature: number for number, feature in enumerate(used.tolist())}
         weights = np.stack([m.weights[used] for m in self.models], axis=1)
@@ -193,7 +195,7 @@ class ToxicityChain:
         def score(column: pd.Series) -> pd.DataFrame:
             numbers, weights, rest = shared.value
             if "telling" not in caches:
-                caches["telling"] = WorkerCache(lambda token: tuple(numbers[f] for f in word_features(token) if f in numbers))
+                caches["telling"] = WorkerCache(lambda token: tuple(numbers[f] for f in word_features(token) if f in numbers), 100_000)
             telling = caches["telling"].__getitem__
             sums = np.zeros((len(column), len(categories)))
             for i, text in enumerate(column):

@@ -39,6 +39,8 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, docs, docume
     assert encoded.columns == ["doc_id", "ids"]
     got = {r.doc_id: (r.ids, bytes(r.text).decode()) for r in encoded.withColumn("text", bpe.decoder(spark, ranks)("ids")).collect()}
     assert got == {i: (library.encode_ordinary(t or ""), t or "") for i, t in documents}
+    both = bpe.encode(docs, ranks, block_chars=block_chars, decoded=True).collect()
+    assert {r.doc_id: (r.ids, bytes(r.decoded).decode()) for r in both} == got
 
 
 def test_repeated_rows_and_null_ids_keep_a_row_each(spark, scratch, ranks):
