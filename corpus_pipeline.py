@@ -42,8 +42,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to: ``(doc_id, ids, decoded)``."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    decode = bpe.decoder(spark, ranks)
-    return bpe.encode(docs, ranks).withColumn("decoded", decode("ids").cast("string"))
+    return bpe.encode(docs, ranks, decoded=True).withColumn("decoded", F.col("decoded").cast("string"))
 
 
 STAGES = [
