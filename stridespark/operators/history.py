@@ -51,7 +51,17 @@ def content(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in CONTENT_COLUMNS])
 
 
-def id_states(rows: DataFrame, ordered_candidates: DataFrame) -> DataFrame:
+def settled_rows(rows: DataFrame) -> DataFrame:
+    """Snapshot rows with the history's values only, in the order that settles ties between versions.
+
+    Of rows that share snapshot, id and kudos the greatest counts, comparing the values
+    from ``athlete_id`` to ``gear_id``: text by code point, null lowest.
+    """
+    start = {"start_date": parse_start_date("start_date")}
+    return rows.select("entry", "id", *[start.get(c, F.col(c)).alias(c) for c in HISTORY_VALUES])
+
+
+def id_states(rows: DataFrame, ordered_candidates: DataFrame, values: list[str] = CONTENT_COLUMNS) -> DataFrame:
     """What the history needs to know of each id: ``id, latest, first_stamp, entries``.
 
     ``latest`` is the greatest row by snapshot order, kudos and content; ``entries``
@@ -60,7 +70,7 @@ def id_states(rows: DataFrame, ordered_candidates: DataFrame) -> DataFrame:
     Repeats combine before the only shuffle.
     """
     tagged = rows.join(broadcast_if_small(ordered_candidates.select("entry", "stamp", "seq")), on="entry")
-    latest = F.struct("seq", "entry", F.col("kudos_count").alias("kudos"), F.struct(*CONTENT_COLUMNS).alias("content"))
+    latest = F.struct("seq", "entry", F.col("kudos_count").alias("kudos"), F.struct(*values).alias("content"))
     return tagged.groupBy("id").agg(
         F.max(latest).alias("latest"), F.min("stamp").alias("first_stamp"), F.collect_set("entry").alias("entries")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridespark.functions.text import parse_start_date, snapshot_day, snapshot_stamp
+from stridespark.functions.text import parse_start_date, readable_start_date, snapshot_day, snapshot_stamp
 from stridespark.operators.joins import broadcast_if_small
 
 SNAPSHOT_PREFIX = "my_activity_data"
@@ -122,6 +122,18 @@ def assert_outputs_ok(checks: DataFrame, entries: list[str]) -> None:
         raise ValueError(f"output folders without exactly one CSV part: {', '.join(bad)}")
 
 
+def start_date_check(rows: DataFrame, candidates: DataFrame, newest: str | None) -> DataFrame:
+    """Per candidate: its rows, those whose start date can't be read, and whether it has none of these."""
+    unreadable = ~readable_start_date("start_date")
+    tagged = rows.select("entry", unreadable.alias("bad")).join(broadcast_if_small(candidates.select("entry")), "entry")
+    counts = tagged.groupBy("entry").agg(F.count("*").alias("rows"), F.count_if("bad").alias("unreadable"))
+    bad = F.coalesce("unreadable", F.lit(0)).cast("bigint")
+    return candidates.join(counts, "entry", "left").select(
+        "entry", "stamp", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), bad.alias("unreadable"),
+        (bad == 0).alias("ok"), F.coalesce(F.col("entry") == F.lit(newest), F.lit(False)).alias("is_newest"),
+    )
+
+
 def missing_snapshot_days(candidates: DataFrame) -> DataFrame:
     """Calendar days between the first and last candidate day with no candidate."""
     days = candidates.select(snapshot_day("stamp").alias("day")).where(F.col("day").isNotNull()).distinct()

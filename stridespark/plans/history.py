@@ -37,6 +37,11 @@ def history_of(inp: Inputs) -> DataFrame:
     return ops.history_from_states(states_of(inp))
 
 
+def settled_history(inp: Inputs) -> DataFrame:
+    """The activity history with ties between equally late versions settled by their values."""
+    return ops.history_from_states(ops.id_states(ops.settled_rows(inp.snapshot_rows), ordered_candidates(inp), ops.HISTORY_VALUES))
+
+
 def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per activity ever seen in a candidate snapshot, holding its latest version.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridespark.functions.text import readable_start_date
 from stridespark.operators import snapshots as ops
 from stridespark.plans.inputs import inputs
-from stridespark.session import fresh_work_path
+from stridespark.session import fresh_work_path, work_path
 from stridespark.sinks.catalog import append_new_rows, create_table_if_absent, external_table
+from stridespark.sinks.keyed import folder_table
 
 LANDING_TABLE = "landing_snapshot_rows"
 LANDING_FILES_TABLE = "landing_snapshot_files"
@@ -43,6 +45,28 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.snapshot_profile(inp.snapshot_rows, cands, newest)
 
 
+class UnreadableStartError(ValueError):
+    """Raised when the newest snapshot holds start dates that can't be read."""
+
+
+def start_date_strict_check(spark: SparkSession, data_dir: str, strict: bool = False, quarantine_to: str | None = None) -> DataFrame:
+    """Per candidate snapshot, the rows whose start date can't be read and so would vanish from every date filter.
+
+    These rows go to a quarantine folder with their text. With ``strict`` the job fails
+    if the snapshot that the curate job reads has any.
+    """
+    inp = inputs(spark, data_dir)
+    cands = ops.candidate_snapshots(inp.snapshot_files)
+    bad = ops.candidate_rows(inp.snapshot_rows.where(~readable_start_date("start_date")), cands)
+    folder = quarantine_to or work_path(spark, "start_date_strict_check", folder_table("quarantine", data_dir))
+    bad.write.mode("overwrite").parquet(folder)
+    newest = ops.latest_snapshot(cands).select("entry").first()
+    checks = ops.start_date_check(inp.snapshot_rows, cands, newest and newest.entry)
+    if strict and (row := checks.where("is_newest and not ok").first()):
+        raise UnreadableStartError(f"{row.unreadable} start dates of {row.entry} can't be read; see {folder}")
+    return checks
+
+
 def external_stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV snapshot files of the landing folder under one lasting catalog name.
 

@@ -7,12 +7,14 @@ names. Tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text for job ``name``."""
-    return resources.files("stridespark.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The reference SQL text for job ``name``; ``{other}`` in it stands for the text of another job."""
+    text = resources.files("stridespark.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda found: reference_sql(found[1]), text)
 
 
 def available() -> list[str]:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.stridespark.work.dir"
 
@@ -60,3 +60,10 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the work root that no earlier call has used."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to a fresh folder under the work root and read them back, which cuts their lineage."""
+    path = fresh_work_path(rows.sparkSession, "stored")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

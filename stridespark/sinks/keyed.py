@@ -60,7 +60,7 @@ def open_table(spark: SparkSession, name: str, path: str, key: str) -> DataFrame
     location = f"{path}/{version}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(location).schema)
     buckets = int(version.split("-")[2])
-    _release_name(spark, name)
+    release_name(spark, name)
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet "
         f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
@@ -68,7 +68,7 @@ def open_table(spark: SparkSession, name: str, path: str, key: str) -> DataFrame
     return spark.table(name)
 
 
-def _release_name(spark: SparkSession, name: str) -> None:
+def release_name(spark: SparkSession, name: str) -> None:
     """Free a catalog name that points at files elsewhere; a table that owns its files is not ours to drop."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -94,6 +94,14 @@ def write_version(spark: SparkSession, name: str, rows: DataFrame, key: str, pat
     return open_table(spark, name, path, key)
 
 
+def replace_rows(spark: SparkSession, name: str, rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Put ``rows`` (one per key) into the table at ``path`` in place of stored rows with the same key; others stay."""
+    stored = open_table(spark, name, path, key)
+    if stored is not None:
+        rows = stored.select(rows.columns).join(rows.select(key), key, "left_anti").unionByName(rows)
+    return write_version(spark, name, rows, key, path)
+
+
 def upsert(
     spark: SparkSession,
     name: str,
