@@ -16,23 +16,26 @@ from pyspark.sql import functions as F
 
 from stridespark.operators import explore as ops
 from stridespark.operators.curate import curate
-from stridespark.operators.flatten import flatten_records
 from stridespark.operators.snapshots import candidate_snapshots, latest_entry
-from stridespark.sinks.files import assert_not_an_input, csv_snapshot_sink, json_snapshot_sink, text_safe, write_csv
-from stridespark.schemas import CSV_EXACT_READ
-from stridespark.sinks.catalog import external_table
+from stridespark.session import use_utc
+from stridespark.sinks.files import assert_not_an_input, json_lines_snapshot_sink, write_csv
+from stridespark.sinks.flat import flat_table, read_headers, write_flat_snapshots
 from stridespark.sources.landing import file_manifest, read_curated_csv, read_snapshot_csv
 from stridespark.sources.pages import json_records_decode
 
 
-def ingest_pipeline(pages: DataFrame, root: str, stamp: str, fmt: str = "csv") -> str:
-    """Decode ``(account, page, body)`` pages and publish them as one snapshot under ``root``."""
-    records = json_records_decode(pages)
+def ingest_pipeline(pages: DataFrame, root: str, stamp: str, fmt: str = "csv") -> str | None:
+    """Decode ``(account, page, body)`` pages and publish them with all their fields as one snapshot under ``root``.
+
+    Returns the snapshot's path, or None if a CSV snapshot would hold no record.
+    """
+    use_utc(pages.sparkSession)
+    records = json_records_decode(pages, schema=None)
     if fmt == "csv":
-        flat = flatten_records(records.select("record"), column="record", sep="_")
-        return csv_snapshot_sink(text_safe(flat), root, stamp)
+        groups = write_flat_snapshots(records.select(F.lit(stamp).alias("run_stamp"), "record"), root)
+        return f"{root.rstrip('/')}/{groups[0].entries[0]}" if groups else None
     if fmt == "json":
-        return json_snapshot_sink(records.select("record.*"), root, stamp)
+        return json_lines_snapshot_sink(records.select(F.to_json("record").alias("line")), "line", root, stamp)
     raise ValueError("fmt must be 'csv' or 'json'")
 
 
@@ -48,22 +51,13 @@ def curate_pipeline(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def landing_csv_table(spark: SparkSession, name: str, root: str) -> DataFrame:
-    """Register every ``*.csv`` file under ``root`` (any depth) as catalog table ``name``.
+    """Register all CSV snapshots in ``root`` as catalog name ``name``, whatever their headers.
 
-    Columns are read as text by their place. A file whose header names other columns,
-    or the same ones in another order, fails the read instead of mixing them up. The
-    ``entry`` column names the snapshot each row came from.
+    Snapshots are files or folders of parts whose names end in ``.csv``. Columns are matched
+    by name and read as text; ``entry`` names the snapshot each row came from.
     """
-    external_table(
-        spark,
-        name,
-        root,
-        "csv",
-        {**{k: v for k, v in CSV_EXACT_READ.items() if k != "mode"}, "enforceSchema": "false", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"},
-    )
-    root = root.rstrip("/")
-    relative = F.substring_index(F.regexp_extract(F.input_file_name(), r"^(?:file:)?(.*)$", 1), root + "/", -1)
-    return spark.table(name).withColumn("entry", F.split(relative, "/").getItem(0))
+    entries = [r.entry for r in file_manifest(spark, root).where("endswith(entry, '.csv')").select("entry").distinct().collect()]
+    return flat_table(spark, name, root, read_headers(spark, root, entries))
 
 
 def explore_pipeline(spark: SparkSession, folder: str, start=None, end=None, label: str | None = None,

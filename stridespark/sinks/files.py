@@ -163,3 +163,9 @@ def json_snapshot_sink(df: DataFrame, root: str, stamp: str, staging: str | None
     """Write nested records as JSON Lines snapshot ``<root>/my_activity_data_<stamp>.json``."""
     final = f"{root.rstrip('/')}/my_activity_data_{stamp}.json"
     return write_and_publish(df.sparkSession, lambda p: write_json_lines(df, p), staging or _staging_for(root), final)
+
+
+def json_lines_snapshot_sink(lines: DataFrame, column: str, root: str, stamp: str, staging: str | None = None) -> str:
+    """Write records that are JSON text already as snapshot ``<root>/my_activity_data_<stamp>.json``."""
+    final = f"{root.rstrip('/')}/my_activity_data_{stamp}.json"
+    return write_and_publish(lines.sparkSession, lambda p: write_text_lines(lines, column, p), staging or _staging_for(root), final)

@@ -16,7 +16,8 @@ class BadPageError(ValueError):
 def json_records_decode(pages: DataFrame, schema=RAW_RECORD, strict: bool = True) -> DataFrame:
     """``(account, page, body)`` pages -> one row per record: account, page, pos, record struct.
 
-    Absent keys decode as null. ``pos`` keeps each record's place in its page.
+    Absent keys decode as null. Without a ``schema`` records stay VARIANT objects with all
+    their fields. ``pos`` keeps each record's place in its page.
     With ``strict`` a body that is not a JSON array of objects (malformed
     text, an error object) fails the job; otherwise such pages are skipped.
     """
@@ -34,6 +35,6 @@ def json_records_decode(pages: DataFrame, schema=RAW_RECORD, strict: bool = True
             "account",
             "page",
             F.col("pos").cast("int").alias("pos"),
-            F.try_variant_get("v", "$", schema.simpleString()).alias("record"),
+            (F.try_variant_get("v", "$", schema.simpleString()) if schema else F.col("v")).alias("record"),
         )
     )

@@ -119,10 +119,52 @@ def test_single_part_output_passes_the_strict_check(spark, scratch):
         assert_outputs_ok(checks, ["transformed_activity_data_parts"])
 
 
-def test_csv_table_refuses_another_column_order(spark, landing):
-    for name, text in (("a.csv", "name,distance\nrun,5\n"), ("b.csv", "distance,name\n7,ride\n")):
+def test_landing_table_matches_columns_by_name(spark, landing):
+    for name, text in (("a.csv", "name,distance\nrun,5\n"), ("b.csv", "distance,extra,Name\n7,x,ride\n"), ("c.csv", "name,distance\nwalk,\n"), ("d.txt", "no\n")):
         with open(os.path.join(landing, name), "w") as file:
             file.write(text)
-    table = landing_csv_table(spark, "landing_order_" + uuid.uuid4().hex[:8], landing)
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        table.select("name", "distance").collect()
+    table = "landing_order_" + uuid.uuid4().hex[:8]
+    landing_csv_table(spark, table, landing)
+    rows = {tuple(r) for r in spark.newSession().table(table).select("entry", "filled", "name", "distance", "extra").collect()}
+    assert rows == {("a.csv", 2, "run", "5", None), ("b.csv", 3, "ride", "7", "x"), ("c.csv", 1, "walk", None, None)}
+
+
+#: Made-up records whose keys clash with each other and with columns of our own.
+CLASHING = [
+    {"id": 1, "page": 3, "account": "a", "athlete_id": 5, "athlete": {"id": 7, "Id": 8}, "Name": "upper", "name": "lower", "run_stamp": "x", "filled": 9},
+    {"id": 2, "new": {"deep": {"er": [1, "two", None]}}, "new_deep": 1, "a.b": 1, "a": {"b": 2}, "": "", "odd, \"key\"\n": True, "end_of_row": 0},
+    {"id": None},
+    {},
+]
+
+
+def test_ingest_keeps_every_field_of_any_record(spark, landing):
+    path = ingest_pipeline(_pages(spark, [CLASHING]), landing, "20240301060000")
+    ingest_pipeline(_pages(spark, [[{"id": 3, "Name": "alone"}]]), landing, "20240302060000")
+    assert path.endswith("/my_activity_data_20240301060000.csv")
+    table = landing_csv_table(spark, "landing_clash_" + uuid.uuid4().hex[:8], landing)
+    rows = {(r.entry[17:25], r.id): r.asDict() for r in table.collect()}
+    assert len(rows) == 4 - 1 + 1 and table.count() == 5  # two records have no id
+    first, second, third = rows["20240301", "1"], rows["20240301", "2"], rows["20240302", "3"]
+    assert (first["name"], first["page"], first["account"], first["athlete_id"], first["filled"]) == ("lower", "3", "a", "7", 10)
+    values = sorted(v for k, v in second.items() if v is not None and k not in ("entry", "filled"))
+    assert values == sorted(["", "2", '[1, "two", null]', "1", "1", "2", "true", "0"]) and second["filled"] == 7
+    assert third["name"] is None and "alone" in third.values()
+    assert ingest_pipeline(_pages(spark, [[]]), landing, "20240303060000") is None
+
+
+def test_replaced_snapshots_are_never_lost(spark, landing):
+    for name in ("one", "two", "three"):
+        ingest_pipeline(_pages(spark, [[{"id": 1, "name": name}]]), landing, "20240301060000")
+    assert [r.name for r in landing_csv_table(spark, "landing_again_" + uuid.uuid4().hex[:8], landing).collect()] == ["three"]
+    aside = spark.read.option("header", True).option("recursiveFileLookup", True).csv(f"{landing}_staging")
+    assert sorted(r.name for r in aside.collect()) == ["one", "two"]
+
+
+def test_a_name_of_a_table_that_owns_its_files_is_not_taken(spark, landing):
+    spark.sql("CREATE TABLE owned_rows_header_0 (x INT) USING parquet")
+    spark.sql("INSERT INTO owned_rows_header_0 VALUES (1)")
+    ingest_pipeline(_pages(spark, [[FULL]]), landing, "20240301060000")
+    with pytest.raises(ValueError, match="owns its files"):
+        landing_csv_table(spark, "owned_rows", landing)
+    assert spark.table("owned_rows_header_0").count() == 1

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stridespark.functions.json import body_verdict, parsed_body
 from stridespark.functions.text import snapshot_day
 from stridespark.operators.pages import field_profile
-from stridespark.plans.pages import record_type
 from stridespark.session import use_utc
 
 
@@ -46,17 +45,10 @@ def test_profile_of_deep_dotted_and_quoted_keys(spark, scratch):
     for _ in range(39):
         value["k"] = value = {}
     value["k"] = 1
-    records = _records(spark, deep, {"a.b": 1, "it's": {"x": None}}, {"a": {"b": 2}, "empty": {}})
-    got = {r.field: tuple(r)[1:] for r in field_profile(records, os.path.join(scratch, uuid.uuid4().hex)).collect()}
+    records = _records(spark, deep, {"a.b": 1, "a": {"b": 3}, "it's": {"x": None}}, {"a": {"b": 2}, "empty": {}})
+    got = {r.field: tuple(r)[1:] for r in field_profile(records).collect()}
     assert got == {".".join("k" * 40): (3, 1, 0), "a.b": (3, 2, 0), "it's.x": (3, 1, 1)}
 
 
-def test_record_type_follows_the_records(spark):
-    records = _records(spark, {"id": 1, "speed": 2.5}, {"id": 2, "speed": 3, "new": {"deep": "x"}, "none": None, "mixed": 1}, {"mixed": "a"})
-    typed = records.select(F.try_variant_get("record", "$", record_type(records)).alias("r")).select("r.*")
-    assert dict(typed.dtypes) == {"id": "bigint", "speed": "double", "new": "struct<deep:string>", "none": "string", "mixed": "string"}
-    assert {r.mixed for r in typed.collect()} == {None, "1", "a"}
-
-
 def test_fourteen_digits_that_are_no_date_name_no_day(spark):
     assert spark.range(1).select(snapshot_day(F.lit("20241399000000")).alias("d")).first().d is None

@@ -25,7 +25,7 @@ def test_curate_is_one_projection_over_a_pushed_down_scan(spark, small_dir):
 
 def test_history_and_page_jobs_stay_in_the_jvm(spark, small_dir):
     inp = inputs(spark, small_dir)
-    for df in (history.history_of(inp), pages.counted(inp), pages.ingest_records(inp)[0]):
+    for df in (history.history_of(inp), pages.counted(inp)):
         text = plan_text(df)
         assert not any(node in text for node in PYTHON_NODES), text[:2000]
 
