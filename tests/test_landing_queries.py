@@ -21,9 +21,9 @@ LANDING_JOBS = [
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    if name == "load_global_activity":  # the expected rows are those of one load into a fresh table
-        spark.sql(f"DROP TABLE IF EXISTS {plans.WAREHOUSE_TABLE}")
-    df = getattr(plans, name)(spark, data_dir)
+    # The expected rows are those of one load, so each load has a table of its own.
+    own = {"table": f"raw.loaded_from_{which}"} if name == "load_global_activity" else {}
+    df = getattr(plans, name)(spark, data_dir, **own)
     assert_same(df, data_dir, reference_sql(name))
 
 
