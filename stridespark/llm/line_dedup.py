@@ -1,21 +1,24 @@
 """Removal of lines that repeat across documents.
 
 Two Bloom filters over line hashes, "seen once" and "seen twice", find the lines
-that may occur in more than one document. Only those lines are shuffled, where
-their exact text confirms the repeat and picks the first document to keep it.
+that may occur in more than one document. Only those lines are shuffled, as SHA-256
+digests of their whole text, to confirm the repeat and pick the first document
+to keep it.
+Of the whole texts, only those that lose a line are shuffled, to meet its number.
 A filter never misses a repeat, so a full filter only costs time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +29,8 @@ HASHES = 4
 CHUNK_BYTES = 1 << 16
 #: 32 MB for a filter at most; beyond some 200 million lines more lines are suspected.
 MAX_FILTER_BITS = 1 << 28
+#: A key that makes up more than one in this many suspected lines is looked up instead of shuffled.
+HOT_SHARE = 1_000
 
 
 def line_key(line: bytes) -> bytes:
@@ -63,6 +68,12 @@ def _add(bloom: np.ndarray, places: np.ndarray) -> None:
     np.bitwise_or.at(bloom, flat >> np.uint64(3), np.left_shift(1, flat & np.uint64(7)).astype(np.uint8))
 
 
+def _line_count(text: Column) -> Column:
+    """Lines of a text; null is one empty line."""
+    breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    return F.coalesce(breaks, F.lit(0)).cast("long") + 1
+
+
 def twice_seen_filter(docs: DataFrame, id_col: str, text_col: str, least: int) -> np.ndarray:
     """A Bloom filter that holds every line key found in at least two documents.
 
@@ -70,8 +81,7 @@ def twice_seen_filter(docs: DataFrame, id_col: str, text_col: str, least: int) -
     "once" filters have in common was seen twice. Filters travel in chunks, so no
     task merges more than a chunk of each.
     """
-    breaks = F.length(text_col) - F.length(F.replace(text_col, F.lit("\n"), F.lit("")))
-    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    lines = docs.agg(F.sum(_line_count(F.col(text_col)))).first()[0] or 0
     bits = min(MAX_FILTER_BITS, max(8 * CHUNK_BYTES, 1 << int(8 * lines).bit_length()))
 
     def fill(batches):
@@ -132,8 +142,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         def checked() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
             held = np.flatnonzero(_holds(twice, _places(hashes, 8 * len(twice))))
-            rows = [pa.array([x[i] for i in held], t) for x, t in ((ids, None), (numbers, pa.int32()), (keys, pa.binary()))]
-            return pa.RecordBatch.from_arrays(rows, ["id", "line", "key"]) if len(held) else None
+            digests = pa.array([hashlib.sha256(keys[i]).digest() for i in held], pa.binary())
+            rows = [pa.array([ids[i] for i in held]), pa.array([numbers[i] for i in held], pa.int32()), digests]
+            return pa.RecordBatch.from_arrays(rows, ["id", "line", "digest"]) if len(held) else None
 
         for doc_id, found in _documents(batches, least):
             for number, key in found:
@@ -147,11 +158,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if keys and (batch := checked()):
             yield batch
 
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("line", T.IntegerType()), T.StructField("key", T.BinaryType())])
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("line", T.IntegerType()), T.StructField("digest", T.BinaryType())])
     lines = stored(known.select(id_col, text_col).mapInArrow(suspects, schema))
-    owners = lines.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    repeats = owners.where("first < last").select("key", "first")
-    late = lines.join(repeats, "key").where(F.col("id") > F.col("first"))
+    owners = lines.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    repeats = stored(owners.where("first < last").withColumn("hot", F.col("n") * HOT_SHARE > lines.count()).drop("last", "n"))
+    # Fewer than HOT_SHARE lines can be hot. All others may be many, so they are never broadcast.
+    hot = F.broadcast(repeats.where("hot").drop("hot"))
+    common = lines.join(hot, "digest").select("id", "line", "first")
+    rare = lines.join(hot, "digest", "left_anti").join(repeats.where("not hot").hint("merge"), "digest").select("id", "line", "first")
+    late = common.union(rare).where(F.col("id") > F.col("first"))
     return late.groupBy(F.col("id").alias(id_col)).agg(F.collect_list("line").alias("lines"))
 
 
@@ -162,15 +177,26 @@ DEDUP_RESULT = T.StructType([T.StructField("text", T.StringType()), T.StructFiel
 def _without_lines(text: pd.Series, lines: pd.Series) -> pd.DataFrame:
     rows = []
     for whole, drop in zip(text, lines):
-        whole = whole or ""
-        if drop is None:
-            rows.append((whole, whole.count("\n") + 1, 0))
-        else:
-            split, gone = whole.split("\n"), set(drop.tolist())
-            rows.append(("\n".join([x for i, x in enumerate(split) if i not in gone]), len(split), len(gone)))
+        split, gone = (whole or "").split("\n"), set() if drop is None else set(drop.tolist())
+        rows.append(("\n".join([x for i, x in enumerate(split) if i not in gone]), len(split), len(gone)))
     return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
 
+def _bitmap(ids: DataFrame, id_col: str) -> tuple[DataFrame, Callable[[Column], tuple[Column, Column]]]:
+    """A bitmap of hashed ids as rows ``(bucket, marks)``, and the bucket and bit of an id.
+
+    It has 16 bits for each id, but 32 MB at most; an id that isn't held may still find its bit set.
+    """
+    bits = min(MAX_FILTER_BITS, 16 * ids.count() + 1)
+
+    def place(value: Column) -> tuple[Column, Column]:
+        number = F.pmod(F.xxhash64(value), F.lit(bits)) + 1
+        return F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+
+    bucket, bit = place(F.col(id_col))
+    return ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("marks")), place
+
+
 def dedup_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 10, result: str = "line_dedup"
 ) -> DataFrame:
@@ -179,10 +205,21 @@ def dedup_lines(
     ``text`` is what remains, lines joined by a line break; ``n_lines`` counts the
     lines before. An input column named like ``result`` gives way to it.
     """
-    kept = docs.drop(result)
-    repeats = repeated_lines(docs, id_col, text_col, least).select(F.col(id_col).alias("_repeat_id"), F.col("lines").alias("_repeat_lines"))
-    joined = kept.join(repeats, kept[id_col] == repeats["_repeat_id"], "left")
-    return joined.select(*(kept[c] for c in kept.columns), _without_lines(kept[text_col], "_repeat_lines").alias(result))
+    repeats = stored(repeated_lines(docs, id_col, text_col, least).select(F.col(id_col).alias("id"), "lines"))
+    marks, place = _bitmap(repeats, "id")
+    # Packed, the input's columns can't clash with those that are looked up.
+    columns = [c for c in docs.columns if c.lower() != result.lower()]
+    row = F.col("row")
+    text, bit = row[text_col], place(row[id_col])[1]
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    loses = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    packed = docs.select(F.struct(*columns).alias("row"), place(F.col(id_col))[0].alias("bucket"))
+    looked_up = packed.join(F.broadcast(marks), "bucket", "left")
+    unpacked = [row[c].alias(c) for c in columns]
+    whole = F.struct(F.coalesce(text, F.lit("")).alias("text"), _line_count(text).alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
+    unchanged = looked_up.where(~loses).select(*unpacked, whole.alias(result))
+    met = looked_up.where(loses).join(repeats.hint("merge"), row[id_col] == F.col("id"), "left")
+    return unchanged.union(met.select(*unpacked, _without_lines(text, "lines").alias(result)))
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
