@@ -1,7 +1,7 @@
 """Token counts of whole texts without a shuffle of pre-tokens.
 
-A first pass over all texts finds the frequent pre-tokens; their token counts go
-to every worker as one compact table. Each worker looks pre-tokens up there
+A bounded sample of the documents shows which pre-tokens are frequent; their
+token counts go to every worker as one compact table. Each worker looks pre-tokens up there
 first, then in a cache of its own, and encodes only what neither holds. The
 counts equal the tokenizer's own for every text, whichever tier answers.
 """
@@ -25,16 +25,18 @@ from stridespark.llm.common import WorkerCache, read_table, texts, tokenizer_fil
 from stridespark.llm.pretokens import has_unsettled_character, split_pretokens
 
 TABLE_SIZE = 32_768
+SAMPLE_DOCUMENTS = 5_000
 COUNTER_LIMIT = 400_000
 UNSETTLED = -(1 << 60)
 
 
-def frequent_pretokens(docs: DataFrame, text_col: str = "text", size: int = TABLE_SIZE) -> list[str]:
-    """The up to ``size`` most frequent pre-tokens of all texts.
+def frequent_pretokens(docs: DataFrame, text_col: str = "text", size: int = TABLE_SIZE, sample: int = SAMPLE_DOCUMENTS) -> list[str]:
+    """The up to ``size`` most frequent pre-tokens of about ``sample`` documents drawn from all.
 
-    Each task reports only pre-tokens that make up at least 1 / (8 * size) of its
-    own, so what it sends is bounded by the table's size and not by its input.
+    The choice only affects speed. What reaches the driver, distinct pre-tokens with
+    their counts, is bounded by the sample and not by the corpus, so none is shuffled.
     """
+    drawn = docs.select(text_col).sample(min(1.0, sample / max(1, docs.count())), seed=1)
 
     def heavy(batches):
         counts: Counter = Counter()
@@ -53,9 +55,8 @@ def frequent_pretokens(docs: DataFrame, text_col: str = "text", size: int = TABL
             [pa.array(list(pieces), pa.string()), pa.array(list(pieces.values()), pa.int64())], ["piece", "n"]
         )
 
-    counted = docs.select(text_col).mapInArrow(heavy, "piece string, n long")
-    top = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(size)
-    return [row.piece for row in top.collect()]
+    counted = drawn.mapInArrow(heavy, "piece string, n long").toArrow().group_by("piece").aggregate([("n", "sum")])
+    return counted.sort_by([("n_sum", "descending"), ("piece", "ascending")])["piece"].slice(0, size).to_pylist()
 
 
 def token_counter(
