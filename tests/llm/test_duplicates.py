@@ -103,6 +103,23 @@ def test_embedding_links_equal_brute_force(spark, tile, monkeypatch):
     assert any(n for n, *_ in got.values())
 
 
+def test_tiles_that_lie_apart_are_not_compared(spark):
+    rng = np.random.default_rng(8)
+    centres = np.linalg.qr(rng.normal(size=(32, 32)))[0][:16]
+    vectors = np.repeat(centres, 40, axis=0) + rng.normal(size=(640, 32)) * 0.05
+    rows = [(0, v.tolist(), i, 1) for i, v in enumerate(vectors)]
+    distinct = spark.createDataFrame(rows, "label int, vector array<double>, id long, copies long")
+    depth = 4
+    dealt = embeddings.tile_pairs(distinct, 0.93, 40, embeddings.fit_spaces(distinct, depth), depth)
+    tiles, pairs = dealt.select("own").distinct().count(), dealt.select("first", "second").distinct().count()
+    assert tiles >= 16 and pairs < tiles * (tiles + 1) / 3
+    assert dealt.count() < len(rows) * tiles * 2 / 3
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.93).sum(axis=1) - 1
+    found = embeddings.embedding_links(distinct, 0.93, 40).where("n > 0").groupBy("id").agg(F.sum("n").alias("n"))
+    assert {r.id: r.n for r in found.collect()} == {i: n for i, n in enumerate(expected.tolist()) if n}
+
+
 def test_empty_tables(spark, no_docs):
     assert line_dedup.dedup_lines(no_docs).collect() == []
     assert simhash.near_duplicates(no_docs).collect() == []
