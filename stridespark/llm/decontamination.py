@@ -24,8 +24,6 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 #: Positions that the two rarest words of a proximity match may stray from each other.
 SLACK = 3
-#: Distinct benchmark words up to which a list of them is sent to every executor.
-BROADCAST_WORDS = 500_000
 
 
 def words(text: Column) -> Column:
@@ -35,11 +33,6 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def _sent_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast a stored list of words if it is short enough; otherwise the planner joins by shuffle."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_WORDS else rows
-
-
 def benchmark_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(item, item_ids, words)`` of each distinct word sequence; items without words are left out."""
     items = benchmark.select(F.col(id_col).alias("item_id"), words(F.col(text_col)).alias("words")).where(F.size("words") > 0)
@@ -56,7 +49,7 @@ def rarest_words(items: DataFrame, docs: DataFrame, text_col: str, window: int)
     terms = items.select("item", F.posexplode("words").alias("place", "word"))
     vocabulary = stored(terms.select("word").distinct())
     corpus = docs.select(F.explode(words(F.col(text_col))).alias("word"))
-    counts = corpus.join(_sent_if_small(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n"))
+    counts = corpus.join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("n"))
     ranked = (
         terms.join(counts, "word", "left")
         .groupBy("item")
@@ -106,7 +99,7 @@ def benchmark_matches(
     anchors = anchors.distinct().join(items, "item").select("item", "place", F.get("words", F.col("place")).alias("word"))
     anchors = stored(anchors)
     known = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc"), F.posexplode(words(F.col(doc_text))).alias("position", "word"))
-    postings = stored(known.join(_sent_if_small(stored(anchors.select("word").distinct())), "word"))
+    postings = stored(known.join(stored(anchors.select("word").distinct()), "word"))
 
     begins = postings.join(anchors, "word").select("doc", "item", (F.col("position") - F.col("place")).alias("begin"), "place")
     close = Window.partitionBy("doc", "item").orderBy("begin").rangeBetween(-slack, slack)
@@ -127,8 +120,8 @@ def benchmark_matches(
     places = found.groupBy("doc").agg(F.collect_list("place").alias("places"))
 
     # Texts cross the shuffle, which are smaller than their words.
-    texts = docs.select(F.col(doc_id), F.col(doc_text).alias("doc_text")).join(places, F.col(doc_id) == F.col("doc"), "left")
-    joined = texts.select(doc_id, "places", words(F.col("doc_text")).alias("doc_words"))
+    texts = docs.select(F.col(doc_id).alias("doc"), F.col(doc_text).alias("doc_text")).join(places, "doc", "left")
+    joined = texts.select(F.col("doc").alias(doc_id), "places", words(F.col("doc_text")).alias("doc_words"))
 
     def exact(place: Column) -> Column:
         same = F.filter(
