@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from stridespark.functions.metrics import average_speed_kmh, pace_min_km
 from stridespark.functions.text import parse_start_date
-from stridespark.operators.joins import broadcast_if_small
 from stridespark.schemas import SNAPSHOT_COLUMNS
 
 CONTENT_COLUMNS = [c for c in SNAPSHOT_COLUMNS if c != "id"]
@@ -37,7 +36,7 @@ def snapshot_versions(rows: DataFrame, ordered_candidates: DataFrame) -> DataFra
     with the greatest ``kudos_count`` wins; remaining ties go to the greatest
     content, so the result is deterministic.
     """
-    tagged = rows.join(broadcast_if_small(ordered_candidates.select("entry", "stamp", "seq")), on="entry")
+    tagged = rows.join(ordered_candidates.select("entry", "stamp", "seq"), on="entry")
     best = F.max(F.struct(F.col("kudos_count").alias("k"), F.struct(*CONTENT_COLUMNS).alias("c")))
     return (
         tagged.groupBy("entry", "stamp", "seq", "id")
@@ -69,7 +68,7 @@ def id_states(rows: DataFrame, ordered_candidates: DataFrame, values: list[str]
     ``STATE_MERGE``) into the state of all rows, in any order and however often.
     Repeats combine before the only shuffle.
     """
-    tagged = rows.join(broadcast_if_small(ordered_candidates.select("entry", "stamp", "seq")), on="entry")
+    tagged = rows.join(ordered_candidates.select("entry", "stamp", "seq"), on="entry")
     latest = F.struct("seq", "entry", F.col("kudos_count").alias("kudos"), F.struct(*values).alias("content"))
     return tagged.groupBy("id").agg(
         F.max(latest).alias("latest"), F.min("stamp").alias("first_stamp"), F.collect_set("entry").alias("entries")
@@ -160,7 +159,7 @@ def snapshot_changes(versions: DataFrame, ordered_candidates: DataFrame) -> Data
     before it means that the id was added there, a gap behind it that the next
     snapshot lacks it.
     """
-    placed = versions.join(broadcast_if_small(snapshot_neighbours(ordered_candidates)), on="entry")
+    placed = versions.join(snapshot_neighbours(ordered_candidates), on="entry")
     by_id = Window.partitionBy("id").orderBy("place")
     compared = placed.withColumn("cur", content()).select(
         "entry",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridespark.functions.text import parse_start_date, readable_start_date, snapshot_day, snapshot_stamp
-from stridespark.operators.joins import broadcast_if_small
 
 SNAPSHOT_PREFIX = "my_activity_data"
 SNAPSHOT_SUFFIX = ".csv"
@@ -74,7 +73,7 @@ def candidate_rows(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     The candidate side is one row per snapshot file; it is broadcast only after
     its size is checked.
     """
-    return rows.join(broadcast_if_small(candidates), on="entry", how="inner")
+    return rows.join(candidates, on="entry", how="inner")
 
 
 def snapshot_files_summary(files: DataFrame, rows: DataFrame, entry: str) -> DataFrame:
@@ -125,7 +124,7 @@ def assert_outputs_ok(checks: DataFrame, entries: list[str]) -> None:
 def start_date_check(rows: DataFrame, candidates: DataFrame, newest: str | None) -> DataFrame:
     """Per candidate: its rows, those whose start date can't be read, and whether it has none of these."""
     unreadable = ~readable_start_date("start_date")
-    tagged = rows.select("entry", unreadable.alias("bad")).join(broadcast_if_small(candidates.select("entry")), "entry")
+    tagged = rows.select("entry", unreadable.alias("bad")).join(candidates.select("entry"), "entry")
     counts = tagged.groupBy("entry").agg(F.count("*").alias("rows"), F.count_if("bad").alias("unreadable"))
     bad = F.coalesce("unreadable", F.lit(0)).cast("bigint")
     return candidates.join(counts, "entry", "left").select(
@@ -150,7 +149,7 @@ def snapshot_profile(rows: DataFrame, candidates: DataFrame, newest: str | None)
     Counts are pre-aggregated per (entry, id) and (entry, athlete) before the
     per-entry totals, so one very large snapshot never lands in one task whole.
     """
-    tagged = rows.join(broadcast_if_small(candidates.select("entry")), on="entry", how="inner")
+    tagged = rows.join(candidates.select("entry"), on="entry", how="inner")
     start = parse_start_date("start_date")
     per_id = tagged.groupBy("entry", "id").agg(
         F.count(F.lit(1)).alias("n"), F.min(start).alias("lo"), F.max(start).alias("hi")

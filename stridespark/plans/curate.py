@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from stridespark.functions.text import coordinate_pair
 from stridespark.operators.curate import curate
-from stridespark.operators.joins import broadcast_if_small
 from stridespark.operators.snapshots import (
     candidate_rows,
     candidate_snapshots,
@@ -24,7 +23,7 @@ from stridespark.operators.snapshots import (
 )
 from stridespark.plans.inputs import Inputs, inputs
 from stridespark.schemas import CURATED
-from stridespark.session import work_path
+from stridespark.session import stored, work_path
 from stridespark.sinks.files import assert_not_an_input, write_csv
 from stridespark.sources.landing import conform_snapshot, read_csv_exact
 
@@ -138,11 +137,10 @@ def curate_latest_per_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per athlete, their rows of the newest snapshot that holds any of them, curated.
 
     The choice is a grouped max of the snapshot order per athlete (partially
-    aggregated map-side, so a very active athlete does not skew it). The
-    choice is one row per athlete and is broadcast after a size check, so the
-    rows are filtered in place without shuffling them by a possibly hot
-    (athlete, snapshot) key; beyond the bound the planner's shuffle join runs,
-    with adaptive skew-join splitting of a hot key.
+    aggregated map-side, so a very active athlete does not skew it). It is stored,
+    one row per athlete, so the planner knows its size: as long as it is small, the
+    rows are filtered in place without shuffling them by a possibly hot (athlete,
+    snapshot) key; beyond, adaptive execution splits a hot key.
     """
     inp = inputs(spark, data_dir)
     cands = with_snapshot_order(candidate_snapshots(inp.snapshot_files))
@@ -150,5 +148,5 @@ def curate_latest_per_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = rows.groupBy("athlete_id").agg(F.max(F.struct("seq", "entry")).alias("m")).select(
         "athlete_id", F.col("m.entry").alias("entry")
     )
-    picked = rows.join(broadcast_if_small(chosen), on=["athlete_id", "entry"], how="inner")
+    picked = rows.join(stored(chosen), on=["athlete_id", "entry"], how="inner")
     return curate(picked, keep=("athlete_id", "entry", "id")).select(*PER_ATHLETE_COLUMNS)

@@ -5,6 +5,7 @@ import pytest
 
 from stridespark.plans import landing as plans
 from stridespark.plans.reference_sql import reference_sql
+from stridespark.sinks import catalog
 from stridespark.sinks.catalog import append_rows, create_table_if_absent
 from tests.compare import assert_same
 
@@ -72,6 +73,25 @@ def test_load_adds_what_the_staged_files_gained(spark, scratch):
     assert load() == load() == ["a", "a", "b", "c", "d"]
 
 
+@pytest.mark.parametrize("step", ["before the rows", "after the rows"])
+def test_a_load_that_broke_off_is_finished_once(spark, tiny_dir, monkeypatch, step):
+    table = f"raw.broken_off_{step.split()[0]}"
+    staged = spark.read.parquet(f"{tiny_dir}/global_activity.parquet").count()
+    append = catalog.append_rows
+
+    def break_off(rows, name):
+        if step == "after the rows":
+            append(rows, name)
+        raise OSError("the connection was lost")
+
+    monkeypatch.setattr(catalog, "append_rows", break_off)
+    with pytest.raises(OSError):
+        plans.load_global_activity(spark, tiny_dir, table)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert plans.load_global_activity(spark, tiny_dir, table).count() == staged
+
+
 def test_stage_name_lists_all_columns_of_csv_entries(spark, small_dir):
     plans.external_stage_table(spark, small_dir)
     view = spark.newSession().table(plans.CSV_SNAPSHOTS_VIEW)
