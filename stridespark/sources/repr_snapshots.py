@@ -2,7 +2,7 @@
 
 Old raw snapshots hold ``str(records)``: Python literal syntax (single quotes,
 ``True``/``False``/``None``) instead of JSON. Each file's whole text is
-evaluated as a literal (never executed) by a small Arrow-batched helper and
+evaluated as a literal (never executed) by a small Python helper and
 re-encoded as JSON; parsing, exploding and validation then run natively.
 """
 
@@ -11,17 +11,19 @@ from __future__ import annotations
 import ast
 import json
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from stridespark.functions.json import is_object, parsed_body, variant_elements
 from stridespark.sources.landing import file_manifest
 
 
-def _literal_to_json(text: str | None) -> str | None:
+# Not an Arrow function: Arrow hands a worker up to 64 MB of text at a time, whose
+# copies take many times that. Plain functions get a hundred rows at a time.
+@F.udf(T.StringType(), useArrow=False)
+def python_literal_as_json(text: str | None) -> str | None:
+    """Python literal text -> JSON text; null when the text is not a plain literal."""
     if text is None:
         return None
     try:
@@ -34,12 +36,6 @@ def _literal_to_json(text: str | None) -> str | None:
         return None
 
 
-@pandas_udf(T.StringType())
-def python_literal_as_json(texts: pd.Series) -> pd.Series:
-    """Python literal text -> JSON text; null when the text is not a plain literal."""
-    return texts.map(_literal_to_json)
-
-
 # Printout text decoded per task: literal evaluation is CPU-bound, so tasks are
 # far smaller than those of a plain scan.
 BYTES_PER_TASK = 4 << 20

@@ -1,6 +1,7 @@
 import json
 
 from stridespark.sources.repr_snapshots import recover_repr_snapshots
+from tests.test_plans import plan_text
 
 
 def test_printouts_round_trip_to_the_same_records(spark):
@@ -26,3 +27,10 @@ def test_code_in_printout_is_never_run(spark):
     files = spark.createDataFrame([("x.json", "[__import__('os').getcwd()]")], "entry string, text string")
     (row,) = recover_repr_snapshots(files).collect()
     assert row.recovered is False
+
+
+def test_a_worker_gets_few_printouts_at_a_time(spark):
+    # An Arrow batch may hold 64 MB of text, and its copies in a worker ten times that.
+    files = spark.createDataFrame([("a.json", "[]")], "entry string, text string")
+    text = plan_text(recover_repr_snapshots(files))
+    assert "BatchEvalPython" in text and "Arrow" not in text
