snapshot_merge_log: compare versions of an activity by a hash of their content

Symptom: The job shuffled 8.5 times its input, as all 21 columns of every version crossed the network a second time just to be compared with the version before.
Evidence: On 0.10 GB of snapshot rows, 847 MB were shuffled, 312 MB of them for the window over an activity's versions; disk was projected at 6.55 x input for 30 GB.
Fix: The window now gets a 64-bit hash of the content, null columns included, in place of the content. Which row counts as a version is decided on whole rows as before.
Effect: at 1 GB of input CPU 910 -> 851 s, shuffle 7.66 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3688 -> 3761 s, shuffle 48.99 -> 31.51 GB, spill 1.21 -> 1.21 GB, read 12.27 -> 12.27 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 869 -> 842 s, shuffle 6.48 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -50,6 +50,14 @@ def content(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in CONTENT_COLUMNS])
 
 
+def content_mark() -> F.Column:
+    """A 64-bit hash of the content, to compare versions of one id without shuffling their columns.
+
+    The hash function skips nulls, so which columns are null is hashed as well.
+    """
+    return F.xxhash64(content(), *[F.col(c).isNull() for c in CONTENT_COLUMNS])
+
+
 def settled_rows(rows: DataFrame) -> DataFrame:
     """Snapshot rows with the history's values only, in the order that settles ties between versions.
 
@@ -99,9 +107,9 @@ def history_from_states(states: DataFrame) -> DataFrame:
 
 
 def with_previous_version(versions: DataFrame) -> DataFrame:
-    """Add ``prev`` - the id's content in its previous containing snapshot (null if none)."""
+    """Add ``cur``, the mark of a version's content, and ``prev``, that of the id's previous version (null if none)."""
     by_id = Window.partitionBy("id").orderBy("seq")
-    return versions.withColumn("cur", content()).withColumn("prev", F.lag("cur").over(by_id))
+    return versions.withColumn("cur", content_mark()).withColumn("prev", F.lag("cur").over(by_id))
 
 
 def merge_log(versions: DataFrame, ordered_candidates: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@ import math
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stridespark.operators.history import CONTENT_COLUMNS, snapshot_changes
+from stridespark.operators.history import CONTENT_COLUMNS, merge_log, snapshot_changes, snapshot_versions, with_previous_version
 from stridespark.plans import history as plans
 from stridespark.plans.reference_sql import reference_sql
+from stridespark.schemas import SNAPSHOT_ROW
 from tests.compare import assert_same, duck
 
 HISTORY_JOBS = [
@@ -82,3 +84,36 @@ def test_changes_between_neighbouring_snapshots(spark):
         ("c", "b", 1, "removed"), ("c", "b", 2, "removed"), ("c", "b", 3, "removed"),
         ("d", "c", 1, "added"),
     }
+
+
+def merged(spark, rows):
+    """The merge log of made-up snapshots a to d, given as (entry, id, values that aren't null)."""
+    cands = spark.createDataFrame([(e, e, i) for i, e in enumerate("abcd")], "entry string, stamp string, seq int")
+    schema = T.StructType([*SNAPSHOT_ROW.fields, T.StructField("entry", T.StringType())])
+    full = [tuple({"entry": entry, "id": id_, **values}.get(c) for c in schema.names) for entry, id_, values in rows]
+    versions = snapshot_versions(spark.createDataFrame(full, schema), cands)
+    return versions, {r.entry: (r.inserted, r.updated, r.unchanged, r.stored) for r in merge_log(versions, cands).collect()}
+
+
+def test_merge_log_tells_contents_apart(spark):
+    """Snapshot d is empty."""
+    _, log = merged(spark, [
+        # The same value in another column is another content.
+        ("a", 1, {"average_heartrate": 150.0}), ("b", 1, {"max_heartrate": 150.0}), ("c", 1, {"max_heartrate": 150.0}),
+        ("a", 2, {}), ("b", 2, {"name": ""}), ("c", 2, {}),
+        # Zeros of either sign are equal, and so are values that aren't numbers.
+        ("a", 3, {"distance": 0.0, "max_speed": math.nan}), ("c", 3, {"distance": -0.0, "max_speed": math.nan}),
+        # Rows without an id count as one activity.
+        ("a", None, {"name": "x"}), ("a", None, {"name": "w"}), ("b", None, {"name": "x"}),
+        # Of repeats the most kudos win, then the greatest content.
+        ("b", 4, {"kudos_count": 2, "name": "p"}), ("b", 4, {"kudos_count": 1, "name": "z"}),
+        ("c", 4, {"kudos_count": 2, "name": "o"}), ("c", 4, {"kudos_count": 2, "name": "p"}), ("c", 4, {"name": "q"}),
+    ])
+    assert log == {"a": (4, 0, 0, 4), "b": (1, 2, 1, 5), "c": (0, 1, 3, 5), "d": (0, 0, 0, 5)}
+
+
+def test_versions_are_compared_without_their_columns(spark):
+    """What the window over an activity's versions shuffles doesn't grow with their columns."""
+    versions, _ = merged(spark, [("a", 1, {"name": "x"}), ("b", 1, {"name": "y"})])
+    compared = with_previous_version(versions).select("entry", "cur", "prev")
+    assert dict(compared.dtypes) == {"entry": "string", "cur": "bigint", "prev": "bigint"}
