@@ -26,6 +26,8 @@ WINDOW = 10
 SLACK = 3
 #: Distinct benchmark words up to which a list of them is sent to every executor.
 BROADCAST_WORDS = 500_000
+#: Groups that documents fall into by a hash of their id. At most so many numbers are sent to every executor.
+DOC_GROUPS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -101,7 +103,9 @@ def benchmark_matches(
     Null and empty texts have no words. Rows of ``docs`` without an id are returned
     without matches. Null item ids count as hits but name no item.
     """
-    items = stored(rarest_words(benchmark_items(benchmark, item_id, item_text), docs, doc_text, window))
+    items = rarest_words(benchmark_items(benchmark, item_id, item_text), docs, doc_text, window)
+    # From here on a number stands for an item, as every posting carries it.
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()))
     anchors = items.select("item", F.explode("windows").alias("w")).select("item", F.explode(F.array("w.first", "w.second")).alias("place"))
     anchors = anchors.distinct().join(items, "item").select("item", "place", F.get("words", F.col("place")).alias("word"))
     anchors = stored(anchors)
@@ -109,6 +113,8 @@ def benchmark_matches(
     postings = stored(known.join(_sent_if_small(stored(anchors.select("word").distinct())), "word"))
 
     begins = postings.join(anchors, "word").select("doc", "item", (F.col("position") - F.col("place")).alias("begin"), "place")
+    # Serves the grouping and the window. A set number of partitions isn't merged by size, so no task gets many postings.
+    begins = begins.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc", "item")
     close = Window.partitionBy("doc", "item").orderBy("begin").rangeBetween(-slack, slack)
     windows = items.select("item", "item_ids", "words", "windows")
     placed = (
@@ -124,11 +130,18 @@ def benchmark_matches(
     found = placed.where(F.exists("windows", held("around"))).select(
         "doc", F.struct("begin", "item_ids", "words", F.filter("windows", held("places")).alias("windows")).alias("place")
     )
-    places = found.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    places = stored(found.groupBy("doc").agg(F.collect_list("place").alias("places")))
 
-    # Texts cross the shuffle, which are smaller than their words.
-    texts = docs.select(F.col(doc_id).alias("doc"), F.col(doc_text).alias("doc_text")).join(places, "doc", "left")
-    joined = texts.select(F.col("doc").alias(doc_id), "places", words(F.col("doc_text")).alias("doc_words"))
+    # Only words of documents in a group with a place cross the shuffle.
+    def group(doc: Column) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(DOC_GROUPS))
+
+    placed_groups = places.select(group(F.col("doc")).alias("group"), F.lit(True).alias("placed")).distinct()
+    texts = docs.select(F.col(doc_id).alias("doc"), group(F.col(doc_id)).alias("group"), words(F.col(doc_text)).alias("doc_words"))
+    counted = texts.join(F.broadcast(placed_groups), "group", "left").select(
+        "doc", F.size("doc_words").cast("long").alias("n_words"), F.when(F.col("placed"), F.col("doc_words")).alias("doc_words")
+    )
+    joined = counted.join(places.hint("merge"), "doc", "left").withColumnRenamed("doc", doc_id)
 
     def exact(place: Column) -> Column:
         same = F.filter(
@@ -148,7 +161,7 @@ def benchmark_matches(
     matches = joined.withColumn("exact", F.filter(F.transform("places", exact), lambda p: F.size(p.windows) > 0))
     return matches.select(
         doc_id,
-        F.size("doc_words").cast("long").alias("n_words"),
+        "n_words",
         F.coalesce(F.array_distinct(F.flatten(F.transform("exact", spans))), none.cast("array<int>")).alias("hits"),
         F.coalesce(ids(F.col("exact")), none.cast("array<string>")).alias("items"),
         F.coalesce(ids(F.col("places")), none.cast("array<string>")).alias("near_items"),

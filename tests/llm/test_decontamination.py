@@ -65,3 +65,15 @@ def test_empty_tables(spark, no_docs, docs):
     assert all(not r.hits for r in decontamination.benchmark_matches(docs, items).collect())
     some = spark.createDataFrame([(1, "a b c")], "item_id int, text string")
     assert decontamination.benchmark_matches(no_docs, some).collect() == []
+
+
+@pytest.mark.parametrize("groups", [decontamination.DOC_GROUPS, 1])
+def test_documents_without_passages_are_still_counted(spark, monkeypatch, groups):
+    """Made-up rows: passages, none, no text, no id, an id that comes twice. In one group, all documents are looked at again."""
+    monkeypatch.setattr(decontamination, "DOC_GROUPS", groups)
+    rows = [(1, "so red green blue"), (2, "red and blue"), (3, None), (4, ""), (None, "red green blue"), (5, "red green blue"), (5, "a b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Red green blue")], "item_id int, text string")
+    found = [(r.doc_id, r.n_words, sorted(r.hits), r["items"]) for r in decontamination.benchmark_matches(frame, items).collect()]
+    hit = ["7"]
+    assert sorted(found, key=str) == sorted([(1, 4, [1, 2, 3], hit), (2, 3, [], []), (3, 0, [], []), (4, 0, [], []), (None, 3, [], []), (5, 3, [0, 1, 2], hit), (5, 2, [], [])], key=str)
